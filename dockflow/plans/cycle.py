@@ -20,7 +20,7 @@ from dockflow.plans.cleaning import trim_station_key, validate_availability_rows
 from dockflow.plans.ingest import ingest_feed_frames
 from dockflow.schemas import CLEAN_AVAILABILITY_COLUMNS, ENRICHED_COLUMNS, FACT_COLUMNS, STATION_COLUMNS
 from dockflow.session import work_path
-from dockflow.sinks.parquet import replace_partitions
+from dockflow.sinks.parquet import LOSSLESS_CSV, replace_partitions
 from dockflow.sources.feed import POLL_KEYS
 from dockflow.sources.tables import read_feed_pages
 
@@ -102,9 +102,7 @@ def full_refresh_cycle(spark: SparkSession, data_dir: str, out_dir: str | None =
     enriched, cycles = cycle_enriched(pages)
     replace_partitions(enriched.repartition("cycle"), f"{out_dir}/enriched", ["cycle"])
     published = spark.read.schema(enriched.schema).parquet(f"{out_dir}/enriched")
-    published.write.mode("overwrite").partitionBy("cycle").option("header", "true").csv(
-        f"{out_dir}/enriched_csv"
-    )
+    published.write.mode("overwrite").partitionBy("cycle").options(**LOSSLESS_CSV).csv(f"{out_dir}/enriched_csv")
     cycles.write.mode("overwrite").parquet(f"{out_dir}/cycles")
     history = published.withColumn("poll_date", utc_date(F.col("aggregation_timestamp")))
     replace_partitions(history.repartition("poll_date", "cycle"), f"{out_dir}/history", ["poll_date", "cycle"])

@@ -38,9 +38,31 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
-def export_csv(df: DataFrame, path: str, header: bool = True, **options: str) -> None:
-    """Overwrite a folder of CSV part files with a header row."""
-    df.write.mode("overwrite").options(header=str(header).lower(), **options).csv(path)
+# CSV options that make an export read back as the same rows: keep
+# surrounding white space, keep microseconds, escape quotes by doubling, and
+# write null as \N so that an empty text stays an empty text.
+LOSSLESS_CSV = {
+    "header": "true",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "escape": '"',
+}
+
+
+def export_csv(df: DataFrame, path: str, **options: str) -> None:
+    """Overwrite a folder of CSV part files with a header row.
+
+    By default the export is lossless (see ``LOSSLESS_CSV``); pass options to
+    override, e.g. ``timestampFormat`` for consumers that expect milliseconds.
+    """
+    df.write.mode("overwrite").options(**{**LOSSLESS_CSV, **options}).csv(path)
+
+
+def read_csv_export(spark, path: str, schema, **options: str) -> DataFrame:
+    """Read a CSV export back with the options it was written with."""
+    return spark.read.schema(schema).options(**{**LOSSLESS_CSV, **options}).csv(path)
 
 
 def publish_parquet_and_csv(df: DataFrame, parquet_path: str, csv_path: str) -> DataFrame:

@@ -62,3 +62,13 @@ def test_dedup_does_not_depend_on_partitioning(spark, sf_small):
     a = cleaning.clean_availability_frame(raw.repartition(1))
     b = cleaning.clean_availability_frame(raw.repartition(7, F.rand(3)))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_csv_export_holds_the_same_rows(spark, data):
+    from dockflow.session import work_path
+    from dockflow.sinks.parquet import read_csv_export
+
+    out = work_path(spark, "pub")
+    published = enrichment.enrich_availability(spark, data, out_dir=out)
+    back = read_csv_export(spark, f"{out}/csv", published.schema)
+    assert published.exceptAll(back).count() == 0 and back.exceptAll(published).count() == 0
