@@ -56,3 +56,14 @@ def test_late_rows_are_routed_not_lost(spark, data):
     late = st.stream_late_poll_quarantine(spark, data).count()
     valid = cleaning.validate_availability_rows(spark.read.parquet(f"{data}/availability_raw.parquet")).count()
     assert on_time + late == valid
+
+
+def test_feed_page_stream_equals_batch_ingest(spark, data):
+    import feed_reference as ref
+    from test_feed import bag
+
+    from dockflow.streaming import feed_streams
+
+    want, _ = ref.ingest(ref.load_pages(f"{data}/feed_pages.parquet"), "availability")
+    got = feed_streams.stream_feed_pages(spark, data).collect()
+    assert bag(got) == bag(want)
