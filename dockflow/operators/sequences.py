@@ -1,8 +1,17 @@
 """Per-station sequence operators: previous row, runs and exponential smoothing.
 
-Rows are ordered per station by poll time, ties by the stamp text. All
-operators are window functions over one sort per station; absent polls are
-not filled, so neighbours may be hours apart.
+Rows are ordered per station by poll time, ties by the stamp text; absent
+polls are not filled, so neighbours may be hours apart.
+
+A window partitioned by station would put each station's whole history in
+one task, and a hub station listed by every shard grows with the number of
+shards. Instead each station's rows are cut into segments by UTC hour of
+poll time: segments are contiguous slices of the station's order, so a busy
+station spreads over as many tasks as it has hours. Each operator runs
+inside the segments and then stitches segment boundaries with a summary of
+one row per station and segment, whose size is bounded by stations times
+hours of span. Segment ids are a pure function of the row, so every branch
+of a plan, and every retried task, agrees on them.
 """
 
 from __future__ import annotations
@@ -10,30 +19,133 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY = "stationcode"
+
+
+def _order(ts: str, tie: str) -> list[Column]:
+    return [F.col(ts).asc_nulls_first(), F.col(tie).asc_nulls_first()]
+
+
+def station_order(key: str = KEY, ts: str = "poll_ts", tie: str = "timestamp") -> Window:
+    """Whole-station order (for inputs known to be small per station)."""
+    return Window.partitionBy(key).orderBy(*_order(ts, tie))
+
+
+SEGMENT_SECONDS = 3600
 
-def station_order(key: str = "stationcode", ts: str = "poll_ts", tie: str = "timestamp") -> Window:
-    return Window.partitionBy(key).orderBy(F.col(ts).asc_nulls_first(), F.col(tie).asc_nulls_first())
 
+def segment(df: DataFrame, key: str = KEY, ts: str = "poll_ts", tie: str = "timestamp",
+            seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Tag each row with its segment: the poll time's bucket of ``seconds``
+    (rows without a poll time form the first segment)."""
+    return df.withColumn("_seg", F.floor(F.unix_seconds(F.col(ts)) / F.lit(seconds)))
 
-def with_previous(df: DataFrame, columns: list[str], prefix: str = "prev_", **order) -> DataFrame:
-    """Add the previous row's values of ``columns`` within each station."""
-    w = station_order(**order)
+
+def _in_segment(key: str, ts: str, tie: str) -> Window:
+    return Window.partitionBy("_seg", key).orderBy(*_order(ts, tie))
+
+
+def _segments_before(key: str) -> Window:
+    return Window.partitionBy(key).orderBy("_seg")
+
+
+def with_previous(df: DataFrame, columns: list[str], prefix: str = "prev_", key: str = KEY,
+                  ts: str = "poll_ts", tie: str = "timestamp") -> DataFrame:
+    """Add the previous row's values of ``columns`` within each station.
+
+    Inside a segment the previous row comes from ``lag``; the first row of a
+    segment takes the last row of the station's preceding segment.
+    """
+    seg = segment(df, key, ts, tie)
+    w = _in_segment(key, ts, tie)
+    carried = list(dict.fromkeys([ts, tie, *columns]))
+    seg = seg.withColumn("_pos", F.row_number().over(w))
     for c in columns:
-        df = df.withColumn(f"{prefix}{c}", F.lag(c).over(w))
-    return df
+        seg = seg.withColumn(f"{prefix}{c}", F.lag(c).over(w))
+    last = seg.groupBy("_seg", key).agg(
+        F.max(F.struct(*[F.col(c).alias(f"v{i}") for i, c in enumerate(carried)])).alias("_last")
+    )
+    before = last.select("_seg", key, F.lag("_last").over(_segments_before(key)).alias("_before"))
+    out = seg.join(before, ["_seg", key], "left")
+    for c in columns:
+        i = carried.index(c)
+        out = out.withColumn(
+            f"{prefix}{c}",
+            F.when(F.col("_pos") == 1, F.col("_before").getField(f"v{i}")).otherwise(F.col(f"{prefix}{c}")),
+        )
+    return out.drop("_seg", "_pos", "_before")
 
 
-def with_run_id(df: DataFrame, state: Column, name: str = "run_id", **order) -> DataFrame:
+def with_run_id(df: DataFrame, state: Column, name: str = "run_id", key: str = KEY,
+                ts: str = "poll_ts", tie: str = "timestamp") -> DataFrame:
     """Number maximal runs of equal ``state`` along each station's rows.
 
-    A run starts where the state differs from the previous row's (null-safe);
-    the running count of starts is the run id. One sort serves both windows.
+    A run starts where the state differs from the previous row's (null-safe).
+    The run id is the number of starts so far: a running count inside the
+    segment plus the starts of all the station's earlier segments.
+    """
+    rows = with_previous(df.withColumn("_state", state), ["_state"], prefix="_p", key=key, ts=ts, tie=tie)
+    started = (~F.col("_state").eqNullSafe(F.col("_p_state"))).cast("int")
+    seg = segment(rows.withColumn("_start", started), key, ts, tie)
+    w = _in_segment(key, ts, tie).rowsBetween(Window.unboundedPreceding, 0)
+    seg = seg.withColumn("_local", F.sum("_start").over(w))
+    totals = seg.groupBy("_seg", key).agg(F.sum("_start").alias("_n"))
+    offsets = totals.select(
+        "_seg", key,
+        F.coalesce(
+            F.sum("_n").over(_segments_before(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return (
+        seg.join(offsets, ["_seg", key], "left")
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop("_seg", "_local", "_offset", "_start", "_p_state")
+    )
+
+
+def exponential_smoothing(df: DataFrame, value: str, alpha: float, out: str = "smoothed", key: str = KEY,
+                          ts: str = "poll_ts", tie: str = "timestamp") -> DataFrame:
+    """s_1 = b_1, s_i = alpha * b_i + (1 - alpha) * s_(i-1) along each station.
+
+    The recurrence is linear, so it splits over segments: each segment is
+    smoothed on its own in pandas (Arrow batches) as if it started from
+    zero, and the value carried in from earlier segments adds
+    ``(1 - alpha)^j * carry`` to its j-th row. Carries follow from one row
+    per segment: carry_k = last_(k-1) + (1 - alpha)^len_(k-1) * carry_(k-1),
+    the first carry being the station's first value.
     """
-    w = station_order(**order)
-    started = (~state.eqNullSafe(F.lag(state).over(w))).cast("int")
+    import pandas as pd
+
+    decay = 1.0 - alpha
+    seg = segment(df, key, ts, tie)
+    fields = df.schema
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in fields)}, _seg int, _j long, _local double"
+
+    def local(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([ts, tie], na_position="first", kind="mergesort").reset_index(drop=True)
+        b = pdf[value].astype("float64")
+        j = pd.Series(range(1, len(pdf) + 1), dtype="int64")
+        pdf["_j"] = j
+        pdf["_local"] = b.ewm(alpha=alpha, adjust=False).mean() - (decay ** j) * b.iloc[0]
+        return pdf
+
+    smoothed = seg.groupBy("_seg", key).applyInPandas(local, schema)
+    summary = smoothed.groupBy("_seg", key).agg(
+        F.max(F.struct(F.col("_j"), F.col("_local"))).alias("_end"),
+        F.min(F.struct(F.col(ts), F.col(tie), F.col(value).cast("double").alias("v"))).alias("_start"),
+    )
+    prior = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    first_value = F.first(F.col("_start.v")).over(Window.partitionBy(key).orderBy("_seg"))
+    history = F.collect_list(F.struct(F.col("_end._j").alias("n"), F.col("_end._local").alias("last"))).over(prior)
+    carries = summary.select(
+        "_seg", key,
+        F.aggregate(
+            history, first_value,
+            lambda c, x: x["last"] + F.pow(F.lit(decay), x["n"]) * c,
+        ).alias("_carry"),
+    )
     return (
-        df.withColumn("_state", state)
-        .withColumn("_start", F.coalesce(started, F.lit(1)))
-        .withColumn(name, F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .drop("_start")
+        smoothed.join(carries, ["_seg", key], "left")
+        .withColumn(out, F.col("_local") + F.pow(F.lit(decay), F.col("_j")) * F.col("_carry"))
+        .drop("_seg", "_j", "_local", "_carry")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.geo import is_finite
 from dockflow.functions.timecols import minutes_between, utc_date, utc_hour, utc_hour_of_day
-from dockflow.operators.sequences import with_previous, with_run_id
+from dockflow.operators.sequences import exponential_smoothing, with_previous, with_run_id
 from dockflow.plans.inputs import clean_snapshots, station_snapshots
 from dockflow.plans.oracle_sql import CLEAN_AVAILABILITY_CTE as _CTE
 
@@ -447,29 +447,17 @@ def smoothed_bikes(spark: SparkSession, data_dir: str, alpha: float = 0.3) -> Da
     """Exponentially smoothed free bikes along each station's polls:
     s_1 = b_1, s_i = alpha * b_i + (1 - alpha) * s_(i-1).
 
-    The recurrence runs in pandas per station (Arrow batches) after Spark
-    groups and orders the station's rows.
+    The recurrence runs over range-partitioned segments of each station's
+    polls and is stitched across segments (see ``exponential_smoothing``).
     """
-    import pandas as pd
-
     rows = station_snapshots(spark, data_dir).select(
         "stationcode", "timestamp", "num_bikes_available", "poll_ts"
     )
-
-    def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["poll_ts", "timestamp"], na_position="first", kind="mergesort")
-        values = pdf["num_bikes_available"].astype("float64")
-        pdf["smoothed"] = values.ewm(alpha=alpha, adjust=False).mean()
-        return pdf[["stationcode", "timestamp", "num_bikes_available", "smoothed"]]
-
-    return rows.groupBy("stationcode").applyInPandas(
-        smooth,
-        "stationcode string, timestamp string, num_bikes_available int, smoothed double",
+    return exponential_smoothing(rows, "num_bikes_available", alpha).select(
+        "stationcode", "timestamp", "num_bikes_available", "smoothed"
     )
 
 
-
-
 # DuckDB statements of the same reports, used by the test suite ---------------
 
 _PRE = f"WITH {_CTE}"
