@@ -47,26 +47,85 @@ def _same(a: str, prefix: str = "prev_") -> F.Column:
 def station_versions(stations_raw: DataFrame) -> DataFrame:
     """Slowly changing dimension (type 2): one row per maximal run of
     snapshots in which a station's details stayed the same."""
-    snaps = catalogue_snapshots(stations_raw)
+    return versions_from_snapshots(catalogue_snapshots(stations_raw)).drop("last_seen")
+
+
+def versions_from_snapshots(snaps: DataFrame) -> DataFrame:
+    """Versions from one row per station and ``snapshot_ts``, with each
+    version's ``last_seen`` snapshot time kept for later merges."""
     w = Window.partitionBy("stationcode").orderBy("snapshot_ts")
     for a in VERSION_ATTRIBUTES:
         snaps = snaps.withColumn(f"prev_{a}", F.lag(a).over(w))
     unchanged = reduce(lambda x, y: x & y, [_same(a) for a in VERSION_ATTRIBUTES])
     snaps = snaps.withColumn("_n", F.row_number().over(w))
-    starts = snaps.where((F.col("_n") == 1) | ~unchanged).select(
-        "stationcode", *VERSION_ATTRIBUTES, "snapshot_ts"
+    marked = snaps.withColumn("_start", ((F.col("_n") == 1) | ~unchanged).cast("int"))
+    runs = marked.withColumn(
+        "_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    versions = runs.groupBy("stationcode", "_run").agg(
+        F.min(F.struct("snapshot_ts", *VERSION_ATTRIBUTES)).alias("_first"),
+        F.max("snapshot_ts").alias("last_seen"),
+    )
+    vw = Window.partitionBy("stationcode").orderBy("valid_from")
+    return (
+        versions.select(
+            "stationcode", *[F.col(f"_first.{a}").alias(a) for a in VERSION_ATTRIBUTES],
+            F.col("_first.snapshot_ts").alias("valid_from"), "last_seen",
+        )
+        .withColumn("valid_to", F.lead("valid_from").over(vw))
+        .withColumn("is_current", F.col("valid_to").isNull())
+        .select("stationcode", *VERSION_ATTRIBUTES, "valid_from", "valid_to", "is_current", "last_seen")
     )
-    vw = Window.partitionBy("stationcode").orderBy("snapshot_ts")
-    return starts.select(
-        "stationcode",
-        *VERSION_ATTRIBUTES,
-        F.col("snapshot_ts").alias("valid_from"),
-        F.lead("snapshot_ts").over(vw).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def station_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return station_versions(read_stations_raw(spark, data_dir))
+DIMENSION_BUCKETS = 16
+
+
+def extend_station_dimension(spark: SparkSession, stations_raw: DataFrame, table: str) -> None:
+    """Merge new catalogue snapshots into the station version table.
+
+    Each stored version stands for snapshots at its ``valid_from`` and
+    ``last_seen`` with its details; replaying those two pseudo-snapshots with
+    the new ones rebuilds the touched stations' versions exactly, even for
+    snapshots that land out of order. Only the hash buckets of touched
+    stations are rewritten, staged first and then swapped in by partition.
+    """
+    from dockflow.sinks.parquet import replace_partitions
+    from dockflow.sinks.tables import path_exists, staging_path
+
+    bucket = F.pmod(F.xxhash64("stationcode"), F.lit(DIMENSION_BUCKETS)).cast("int")
+    pending = staging_path(table)
+    catalogue_snapshots(stations_raw).withColumn("_bucket", bucket).write.parquet(pending)
+    new = spark.read.parquet(pending)
+    cols = ["stationcode", *VERSION_ATTRIBUTES, "snapshot_ts"]
+    rows = new.select(*cols)
+    keep = None
+    if path_exists(spark, table):
+        current = spark.read.parquet(table).join(new.select("_bucket").distinct(), "_bucket", "left_semi")
+        touched = new.select("stationcode").distinct()
+        mine = current.join(touched, "stationcode", "left_semi")
+        keep = current.join(touched, "stationcode", "left_anti").drop("_bucket")
+        pseudo = mine.select(*VERSION_ATTRIBUTES, "stationcode", F.explode(F.array("valid_from", "last_seen")).alias("snapshot_ts"))
+        rows = rows.unionByName(pseudo.select(*cols)).dropDuplicates(["stationcode", "snapshot_ts"])
+    rebuilt = versions_from_snapshots(rows)
+    merged = rebuilt if keep is None else keep.unionByName(rebuilt)
+    staged = staging_path(table)
+    merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(staged)
+    replace_partitions(spark.read.parquet(staged), table, ["_bucket"])
+
+
+def read_station_dimension(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).select("stationcode", *VERSION_ATTRIBUTES, "valid_from", "valid_to", "is_current")
+
+
+def station_history_scd2(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Build (or extend) the station dimension table from the landed
+    catalogue snapshots and return its versions."""
+    from dockflow.session import work_path
+
+    table = table or work_path(spark, "station_dimension")
+    extend_station_dimension(spark, read_stations_raw(spark, data_dir), table)
+    return read_station_dimension(spark, table)
 
 
 def station_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,21 @@ def test_shape_classes(spark):
     df = spark.createDataFrame(texts, "t string, want string")
     got = df.select("want", q.last_reported_shape(F.col("t")).alias("got")).collect()
     assert all(r.got == r.want for r in got), got
+
+
+@pytest.mark.parametrize("data", ["sf_small", "odd_dir"])
+def test_dimension_extended_in_two_loads_equals_one_load(spark, request, data):
+    from pyspark.sql import functions as F
+
+    from dockflow.functions.timecols import poll_time
+    from dockflow.session import work_path
+
+    path = request.getfixturevalue(data)
+    raw = spark.read.parquet(f"{path}/stations_raw.parquet")
+    t = poll_time(F.col("timestamp"))
+    cut = raw.select(F.percentile_approx(F.unix_seconds(t), 0.5)).first()[0]
+    table = work_path(spark, "dim")
+    # Later half first, then the earlier half: the merge must handle snapshots out of order.
+    s.extend_station_dimension(spark, raw.where(F.unix_seconds(t) > cut), table)
+    s.extend_station_dimension(spark, raw.where(~(F.unix_seconds(t) > cut) | t.isNull()), table)
+    assert_same(s.read_station_dimension(spark, table), duck(path), s.STATION_HISTORY_SCD2_SQL)
