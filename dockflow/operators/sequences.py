@@ -80,26 +80,39 @@ def with_run_id(df: DataFrame, state: Column, name: str = "run_id", key: str = K
                 ts: str = "poll_ts", tie: str = "timestamp") -> DataFrame:
     """Number maximal runs of equal ``state`` along each station's rows.
 
-    A run starts where the state differs from the previous row's (null-safe).
-    The run id is the number of starts so far: a running count inside the
-    segment plus the starts of all the station's earlier segments.
+    One pass inside each segment counts run starts as if the segment began a
+    run. A summary row per segment then says whether its first row in fact
+    continues the previous segment's last run (equal state, null-safe); the
+    run id is the starts of all earlier segments, corrected the same way,
+    plus the local count, less one for a continued run.
     """
-    rows = with_previous(df.withColumn("_state", state), ["_state"], prefix="_p", key=key, ts=ts, tie=tie)
-    started = (~F.col("_state").eqNullSafe(F.col("_p_state"))).cast("int")
-    seg = segment(rows.withColumn("_start", started), key, ts, tie)
-    w = _in_segment(key, ts, tie).rowsBetween(Window.unboundedPreceding, 0)
-    seg = seg.withColumn("_local", F.sum("_start").over(w))
-    totals = seg.groupBy("_seg", key).agg(F.sum("_start").alias("_n"))
-    offsets = totals.select(
-        "_seg", key,
+    seg = segment(df.withColumn("_state", state), key, ts, tie)
+    w = _in_segment(key, ts, tie)
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    local_start = F.when(F.row_number().over(w) == 1, F.lit(1)).otherwise(
+        (~F.col("_state").eqNullSafe(F.lag("_state").over(w))).cast("int")
+    )
+    seg = seg.withColumn("_ls", local_start).withColumn("_local", F.sum("_ls").over(running))
+    summary = seg.groupBy("_seg", key).agg(
+        F.min(F.struct(F.col(ts), F.col(tie), F.col("_state").alias("s"))).alias("_first"),
+        F.max(F.struct(F.col(ts), F.col(tie), F.col("_state").alias("s"))).alias("_last"),
+        F.sum("_ls").alias("_n"),
+    )
+    prev_last = F.lag("_last").over(_segments_before(key))
+    continues = (prev_last.isNotNull() & F.col("_first.s").eqNullSafe(prev_last.getField("s"))).cast("int")
+    corrected = summary.select("_seg", key, continues.alias("_cont"), "_n").withColumn(
+        "_adj", F.col("_n") - F.col("_cont")
+    )
+    offsets = corrected.select(
+        "_seg", key, "_cont",
         F.coalesce(
-            F.sum("_n").over(_segments_before(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum("_adj").over(_segments_before(key).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
     return (
         seg.join(offsets, ["_seg", key], "left")
-        .withColumn(name, F.col("_offset") + F.col("_local"))
-        .drop("_seg", "_local", "_offset", "_start", "_p_state")
+        .withColumn(name, F.col("_offset") + F.col("_local") - F.col("_cont"))
+        .drop("_seg", "_ls", "_local", "_offset", "_cont")
     )
 
 

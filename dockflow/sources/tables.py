@@ -23,7 +23,26 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    return balance_scan(reader.parquet(path))
+
+
+def balance_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    Parquet splits by row group, so a table written as one large row group
+    is read by a single task, and every per-row expression of the first
+    stage (pattern checks, time parsing, partial aggregation) would run on
+    one core. Such a scan is redistributed round-robin; a scan that is
+    already split widely (any table of real size) is left untouched.
+    """
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if splits >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_availability_raw(spark: SparkSession, data_dir: str) -> DataFrame:
