@@ -253,17 +253,6 @@ def as_of_station_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.join(versions, cond, "left").select(*FACT_COLUMNS, *VERSION_ATTRIBUTES, "valid_from")
 
 
-__all__ = [
-    "as_of_station_enrich",
-    "catalogue_snapshots",
-    "coordinate_drift",
-    "station_attribute_changes",
-    "station_history_scd2",
-    "station_lifecycle",
-    "station_versions",
-    "unknown_station_codes",
-]
-
 
 # DuckDB statements of the same reports, used by the test suite ---------------
 

@@ -19,8 +19,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
+        _use_for_checkpoints(spark, configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; jobs that write work tables need a "
@@ -28,10 +29,21 @@ def shared_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="dockflow-")
     spark.conf.set(CHECKPOINT_CONF, local)
-    spark.sparkContext.setCheckpointDir(local)
+    _use_for_checkpoints(spark, local)
     return local
 
 
+def _use_for_checkpoints(spark: SparkSession, folder: str) -> None:
+    """Point ``DataFrame.checkpoint`` at ``folder`` when the session exposes
+    its context and has no checkpoint folder yet."""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+
+
 def work_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
