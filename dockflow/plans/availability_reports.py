@@ -187,20 +187,35 @@ def busiest_stations_topk(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 def rolling_hour_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's free bikes averaged over the hour up to each poll,
-    the window being (t - 60 min, t] of poll time."""
+    the window being (t - 60 min, t] of poll time.
+
+    A poll's window reaches at most one hour back, so rows are cut into
+    hourly segments per station: each row is placed in its own hour and, as
+    context only, in the next one. Every segment then computes its frames on
+    its own, so no task holds a station's whole history.
+    """
+    rows = station_snapshots(spark, data_dir).select("stationcode", "timestamp", "num_bikes_available", "poll_ts")
     micros = F.unix_micros(F.col("poll_ts"))
+    hour = F.floor(F.unix_seconds(F.col("poll_ts")) / F.lit(3600))
+    placed = rows.withColumn("_seg", F.explode(F.array(
+        F.struct(hour.alias("h"), F.lit(True).alias("own")),
+        F.struct((hour + 1).alias("h"), F.lit(False).alias("own")),
+    ))).select("*", F.col("_seg.h").alias("_h"), F.col("_seg.own").alias("_own")).drop("_seg")
+    # A row without a poll time stays in its own (null) segment only.
+    placed = placed.where(F.col("_own") | F.col("_h").isNotNull())
     w = (
-        Window.partitionBy("stationcode")
+        Window.partitionBy("stationcode", "_h")
         .orderBy(micros)
         .rangeBetween(-3_600_000_000 + 1, 0)
     )
-    return station_snapshots(spark, data_dir).select(
+    return placed.select(
         "stationcode",
         "timestamp",
         "num_bikes_available",
+        "_own",
         F.count(F.lit(1)).over(w).alias("n_window"),
         F.avg(F.col("num_bikes_available")).over(w).alias("bikes_avg_1h"),
-    )
+    ).where(F.col("_own")).drop("_own")
 
 
 def poll_over_poll_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,7 +118,12 @@ def missing_poll_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     interpolating in time between the nearest observed slots and marked
     ``imputed``. A station's slot grid is bounded by the time span, so the
     per-station ordering stays small however many shards list it."""
-    observed = _per_slot(spark, data_dir)
+    return impute_missing_slots(_per_slot(spark, data_dir))
+
+
+def impute_missing_slots(observed: DataFrame) -> DataFrame:
+    """Fill the slot grid of each station from observed ``bikes``/``docks``
+    per (stationcode, slot) by linear interpolation in time."""
     span = observed.groupBy("stationcode").agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
     grid = span.select("stationcode", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 20 MINUTES"))).alias("slot"))
     full = grid.join(observed, ["stationcode", "slot"], "left")

@@ -71,3 +71,16 @@ def test_live_ingest_types_records(spark):
     r = next(x for x in rows if x.stationcode == "1005")
     assert (r.is_installed, r.is_renting, r.is_returning) == (True, True, False)
     assert r.lat == 48.0 and r.timestamp == "2025-05-28T12:00:00"
+
+
+def test_command_line_runs_ingest_and_enrich(spark, data_root):
+    from dockflow import cli
+
+    landed = os.path.join(data_root, "sf0.001")
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert cli.main(["ingest", "--feed", "stations", "--pages", f"{landed}/feed_pages.parquet",
+                     "--out", f"{out}/raw_stations"]) == 0
+    assert cli.main(["enrich", "--landed", landed, "--out", f"{out}/enriched",
+                     "--run-ts", "2026-04-01T00:00:00"]) == 0
+    assert cli.main(["load-history", "--enriched", f"{out}/enriched/data", "--history", f"{out}/history"]) == 0
+    assert spark.read.parquet(f"{out}/history").count() == spark.read.parquet(f"{out}/enriched/data").count()
