@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dockflow.functions.timecols import poll_time, utc_date, utc_slot
 from dockflow.operators.dedup import keep_greatest
@@ -106,7 +107,7 @@ def full_refresh_cycle(spark: SparkSession, data_dir: str, out_dir: str | None =
     cycles.write.mode("overwrite").parquet(f"{out_dir}/cycles")
     history = published.withColumn("poll_date", utc_date(F.col("aggregation_timestamp")))
     replace_partitions(history.repartition("poll_date", "cycle"), f"{out_dir}/history", ["poll_date", "cycle"])
-    schema = published.schema.add("poll_date", "date")
+    schema = T.StructType([*published.schema.fields, T.StructField("poll_date", T.DateType())])
     return spark.read.schema(schema).parquet(f"{out_dir}/history").select(*ENRICHED_COLUMNS)
 
 

@@ -181,7 +181,7 @@ def stream_feed_pages_job(spark: SparkSession, folder: str, base: str, trigger:
 
 
 def read_assembled(spark: SparkSession, base: str) -> DataFrame:
-    schema = AVAILABILITY_RAW.add("batch_id", T.IntegerType())
+    schema = T.StructType([*AVAILABILITY_RAW.fields, T.StructField("batch_id", T.IntegerType())])
     if not path_exists(spark, f"{base}/raw"):
         return spark.createDataFrame([], AVAILABILITY_RAW)
     return spark.read.schema(schema).parquet(f"{base}/raw").select(*AVAILABILITY_COLUMNS)
