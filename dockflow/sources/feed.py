@@ -113,8 +113,9 @@ def select_pages(pages: DataFrame) -> DataFrame:
     """The pages each poll's scan reads, with the outcome of the poll.
 
     Adds ``page_index`` (offset / limit), ``is_last`` (the page where the
-    scan stopped), and per poll ``poll_ok`` and ``poll_reason`` (null, or
-    ``missing_page`` / ``unreadable_page`` when the scan cannot finish).
+    scan stopped) and, per poll, ``poll_reason``: null when the scan ends on
+    a short page, ``missing_page`` when an offset before the stop has no
+    counted page, ``unreadable_page`` when the stop page is not JSON.
     """
     counted = parse_pages(counted_pages(pages)).withColumn(
         "page_index", (F.col("feed_offset") / F.col("page_limit")).cast("int")
