@@ -2,7 +2,7 @@
 
 Pages of one poll (endpoint and batch stamp) arrive over time, retries
 included. Each poll keeps its pages in state until the paged scan over them
-can finish: then the poll is judged once, its selected pages are emitted (or
+can finish: then the poll is decided once, its selected pages are emitted (or
 its failure reason), and later pages of the poll are ignored. Pages landing
 more than 12 hours after the poll's first page are ignored; a poll still
 incomplete when the watermark passes that limit is reported as missing a
@@ -58,7 +58,7 @@ def poll_assembler(late_hours: int = LATE_PAGE_HOURS, integer_fields: tuple = tu
 
     late_us = late_hours * 3600 * 1_000_000
 
-    def judge(pages, final):
+    def decide(pages, final):
         # pages: list of dicts. Returns (selected pages, reason) or None to wait.
         counted = {}
         for p in pages:
@@ -119,9 +119,9 @@ def poll_assembler(late_hours: int = LATE_PAGE_HOURS, integer_fields: tuple = tu
         pages = [p for p in pages if p["landed_us"] <= first + late_us]
         out = None
         if not done:
-            verdict = judge(pages, final=state.hasTimedOut)
-            if verdict is not None:
-                selected, reason = verdict
+            outcome = decide(pages, final=state.hasTimedOut)
+            if outcome is not None:
+                selected, reason = outcome
                 done = True
                 if reason is None:
                     out = pd.DataFrame({

@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-import feed_reference as ref
+import sequential_scan as ref
 from dockflow.plans import ingest
 from dockflow.sources.tables import read_feed_pages
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import feed_reference as ref
+import sequential_scan as ref
 from dockflow.plans import cycle, history
 from dockflow.schemas import HISTORY_COLUMNS
 from dockflow.session import work_path

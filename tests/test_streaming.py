@@ -59,7 +59,7 @@ def test_late_rows_are_routed_not_lost(spark, data):
 
 
 def test_feed_page_stream_equals_batch_ingest(spark, data):
-    import feed_reference as ref
+    import sequential_scan as ref
     from test_feed import bag
 
     from dockflow.streaming import feed_streams
