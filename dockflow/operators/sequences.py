@@ -116,49 +116,47 @@ def with_run_id(df: DataFrame, state: Column, name: str = "run_id", key: str = K
     )
 
 
+SMOOTHING_BLOCK = 512
+
+
 def exponential_smoothing(df: DataFrame, value: str, alpha: float, out: str = "smoothed", key: str = KEY,
-                          ts: str = "poll_ts", tie: str = "timestamp") -> DataFrame:
+                          ts: str = "poll_ts", tie: str = "timestamp", block: int = SMOOTHING_BLOCK) -> DataFrame:
     """s_1 = b_1, s_i = alpha * b_i + (1 - alpha) * s_(i-1) along each station.
 
-    The recurrence is linear, so it splits over segments: each segment is
-    smoothed on its own in pandas (Arrow batches) as if it started from
-    zero, and the value carried in from earlier segments adds
-    ``(1 - alpha)^j * carry`` to its j-th row. Carries follow from one row
-    per segment: carry_k = last_(k-1) + (1 - alpha)^len_(k-1) * carry_(k-1),
-    the first carry being the station's first value.
+    The recurrence is linear, so it splits into blocks of consecutive rows:
+    inside a block (at most ``block`` rows of one station-hour segment) the
+    value smoothed from zero is the running sum
+    ``alpha * d^i * sum(d^-m * b_m, m <= i)`` with ``d = 1 - alpha``, a
+    window sum whose exponents stay bounded by the block length. The value
+    carried in from earlier blocks adds ``d^i * carry`` to the i-th row, and
+    carries follow from one summary row per block:
+    carry_k = last_(k-1) + d^len_(k-1) * carry_(k-1), the first carry being
+    the station's first value. Everything stays in the JVM.
     """
-    import pandas as pd
-
     decay = 1.0 - alpha
     seg = segment(df, key, ts, tie)
-    fields = df.schema
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in fields)}, _seg int, _j long, _local double"
-
-    def local(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([ts, tie], na_position="first", kind="mergesort").reset_index(drop=True)
-        b = pdf[value].astype("float64")
-        j = pd.Series(range(1, len(pdf) + 1), dtype="int64")
-        pdf["_j"] = j
-        pdf["_local"] = b.ewm(alpha=alpha, adjust=False).mean() - (decay ** j) * b.iloc[0]
-        return pdf
-
-    smoothed = seg.groupBy("_seg", key).applyInPandas(local, schema)
-    summary = smoothed.groupBy("_seg", key).agg(
-        F.max(F.struct(F.col("_j"), F.col("_local"))).alias("_end"),
+    w = _in_segment(key, ts, tie)
+    pos = F.row_number().over(w) - 1
+    seg = seg.withColumn("_blk", F.floor(pos / F.lit(block))).withColumn("_i", pos % F.lit(block) + 1)
+    within = Window.partitionBy("_seg", key, "_blk").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
+    d = F.lit(decay)
+    scaled = F.pow(d, -F.col("_i")) * F.col(value).cast("double")
+    seg = seg.withColumn("_local", F.lit(alpha) * F.pow(d, F.col("_i")) * F.sum(scaled).over(within))
+    summary = seg.groupBy("_seg", "_blk", key).agg(
+        F.max(F.struct(F.col("_i"), F.col("_local"))).alias("_end"),
         F.min(F.struct(F.col(ts), F.col(tie), F.col(value).cast("double").alias("v"))).alias("_start"),
     )
-    prior = Window.partitionBy(key).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
-    first_value = F.first(F.col("_start.v")).over(Window.partitionBy(key).orderBy("_seg"))
-    history = F.collect_list(F.struct(F.col("_end._j").alias("n"), F.col("_end._local").alias("last"))).over(prior)
+    blocks = Window.partitionBy(key).orderBy("_seg", "_blk")
+    history = F.collect_list(F.struct(F.col("_end._i").alias("n"), F.col("_end._local").alias("last"))).over(
+        blocks.rowsBetween(Window.unboundedPreceding, -1)
+    )
     carries = summary.select(
-        "_seg", key,
-        F.aggregate(
-            history, first_value,
-            lambda c, x: x["last"] + F.pow(F.lit(decay), x["n"]) * c,
-        ).alias("_carry"),
+        "_seg", "_blk", key,
+        F.aggregate(history, F.first(F.col("_start.v")).over(blocks),
+                    lambda c, x: x["last"] + F.pow(d, x["n"]) * c).alias("_carry"),
     )
     return (
-        smoothed.join(carries, ["_seg", key], "left")
-        .withColumn(out, F.col("_local") + F.pow(F.lit(decay), F.col("_j")) * F.col("_carry"))
-        .drop("_seg", "_j", "_local", "_carry")
+        seg.join(carries, ["_seg", "_blk", key], "left")
+        .withColumn(out, F.col("_local") + F.pow(d, F.col("_i")) * F.col("_carry"))
+        .drop("_seg", "_blk", "_i", "_local", "_carry")
     )

@@ -7,6 +7,8 @@ landed data may or may not contain.
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -135,10 +137,11 @@ def test_stitched_sequences_equal_whole_station_windows(spark):
     assert got_runs == want_runs
 
 
-def test_stitched_smoothing_equals_recurrence(spark):
+@pytest.mark.parametrize("block", [2, 512])
+def test_stitched_smoothing_equals_recurrence(spark, block):
     rows = _sequence_rows(2, stations=2, polls=200)
     got = {(r.stationcode, r.timestamp): r.smoothed
-           for r in exponential_smoothing(_frame(spark, rows), "b", 0.3).collect()}
+           for r in exponential_smoothing(_frame(spark, rows), "b", 0.3, block=block).collect()}
     for code in {r[0] for r in rows}:
         s = None
         for _, stamp, b in sorted(r for r in rows if r[0] == code):

@@ -44,6 +44,7 @@ def test_core_jobs_run_without_python(spark, sf_small):
         enrichment.enriched_from_raw(spark, sf_small),
         availability_reports.empty_full_episodes(spark, sf_small),
         availability_reports.rolling_hour_average(spark, sf_small),
+        availability_reports.smoothed_bikes(spark, sf_small),
     ):
         plan = plan_text(df)
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
