@@ -36,7 +36,10 @@ def test_nearest_stations_brute_force(spark, data):
     assert got == want
 
 
-def test_nearest_station_with_bikes_brute_force(spark, data):
+@pytest.mark.parametrize("listed", [16, 1])
+def test_nearest_station_with_bikes_brute_force(spark, data, listed, monkeypatch):
+    # With one listed neighbour most snapshots take the grid-search fallback.
+    monkeypatch.setattr(geo_reports, "LISTED_NEIGHBOURS", listed)
     pts = points(spark, data)
     snaps = geo_reports.station_snapshots(spark, data).select(
         "stationcode", "timestamp", "num_bikes_available", "is_renting").collect()
