@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__))) if "_checks" not in __file__ else \
-    os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+# Python workers import the package too (state functions, data sources).
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["PYTHONPATH"] = os.pathsep.join([REPO, os.environ.get("PYTHONPATH", "")]).rstrip(os.pathsep)
 
 
