@@ -72,11 +72,20 @@ def _assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
 
 
+def _materialised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature frame written once: the optimisers pass over their input
+    many times, and each pass must not redo the cleaning and windows."""
+    from dockflow.session import shared_dir
+
+    shared_dir(spark)
+    return forecast_frame(spark, data_dir).checkpoint()
+
+
 def bikes_forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each station's free bikes one hour ahead from its current and
     previous poll and the time of day (linear regression trained on the
     earlier polls). ``split`` tells training rows from held-out rows."""
-    frame = forecast_frame(spark, data_dir)
+    frame = _materialised_frame(spark, data_dir)
     cut = _split_time(frame)
     labelled = frame.where(F.col("target_bikes").isNotNull())
     train = labelled.where(F.unix_seconds("slot") < cut)
@@ -94,7 +103,7 @@ def bikes_forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def empty_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that a station is empty one hour later (logistic regression
     on the earlier polls), for every station slot."""
-    frame = forecast_frame(spark, data_dir).withColumn(
+    frame = _materialised_frame(spark, data_dir).withColumn(
         "empty_later", F.when(F.col("target_bikes").isNotNull(), (F.col("target_bikes") == 0).cast("double"))
     )
     cut = _split_time(frame)
@@ -161,6 +170,10 @@ def usage_profile_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed:
     profile = hourly.join(overall, "stationcode")
     hours = [F.coalesce(F.col(str(h)), F.col("fill_avg")).alias(f"h{h:02d}") for h in range(24)]
     profile = profile.select("stationcode", "n_polls", "fill_avg", *hours)
+    from dockflow.session import shared_dir
+
+    shared_dir(spark)
+    profile = profile.checkpoint()
     assembler = VectorAssembler(inputCols=[f"h{h:02d}" for h in range(24)], outputCol="features")
     model = Pipeline(stages=[assembler, KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(profile)
     morning = sum(F.col(f"h{h:02d}") for h in range(6, 10)) / 4
