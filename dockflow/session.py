@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,6 +49,17 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and return it read back.
+
+    Later steps then read files instead of recomputing their inputs, also
+    after executors were lost.
+    """
+    path = work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(app_name: str = "dockflow", master: str | None = None) -> SparkSession:
     """Session for standalone jobs: adaptive execution on, UI off."""
     builder = (
