@@ -38,8 +38,9 @@ class Words(NamedTuple):
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
-    data: np.ndarray
-    starts: np.ndarray
+    data: np.ndarray  # the texts' bytes; text i has data[cuts[i]:cuts[i + 1]]
+    cuts: np.ndarray
+    starts: np.ndarray  # of the words, in data
     ends: np.ndarray
 
 
@@ -76,7 +77,7 @@ def word_batches(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
         after[:-1] = ~before[1:] | ~inside[1:]
         after[-1:] = True
         starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & after) + 1
-        yield Words(i, span_hashes(part, starts, ends), np.searchsorted(starts, cuts), part, starts, ends)
+        yield Words(i, span_hashes(part, starts, ends), np.searchsorted(starts, cuts), part, cuts, starts, ends)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
