@@ -46,12 +46,12 @@ def contained_items(
     sketched = F.col("place") <= F.floor(class_size * (100 - percent) / 100)
     sketch = small_or_shuffled(of_items.where(sketched).select("shingle").distinct(), "sketches")
     hits = (
-        _with_shingles(keyed, words).select("key", F.explode("shingles").alias("shingle"))
+        _with_shingles(keyed, words).select("key", F.explode_outer("shingles").alias("shingle"))
         .join(sketch, "shingle").select("key").distinct()
     )
     hit = _with_shingles(keyed.join(small_or_shuffled(hits, "hits"), "key", "left_semi"), words)
     found = (
-        hit.select("doc", "key", F.explode("shingles").alias("shingle"))
+        hit.select("doc", "key", F.explode_outer("shingles").alias("shingle"))
         .join(of_items, "shingle").drop("place").distinct()
         .groupBy("doc", "key", "item", "item_key", "n_shingles").agg(F.count("*").alias("n_found"))
         .where(F.col("n_found") * 100 >= F.col("n_shingles") * percent)
@@ -70,7 +70,12 @@ def remove_contaminated(docs: DataFrame, found: DataFrame, id_col: str = "doc_id
 
 
 def _with_shingles(texts: DataFrame, words: int) -> DataFrame:
-    """Add ``shingles``, hashes of all runs of ``words`` words of ``text``; none if it has fewer."""
+    """Add ``shingles``, hashes of all runs of ``words`` words of ``text``; none if it has fewer.
+
+    Rows are taken out of the array with ``explode_outer``: for ``explode`` the
+    optimizer would first test that the array isn't empty, in a filter that cuts
+    the text into words again for every single shingle.
+    """
     cut = F.split(F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))), "[ \\t-\\r]+")
     starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - (words - 1), F.lit(0)))
     return (
@@ -86,5 +91,5 @@ def _item_shingles(items: DataFrame, item_col: str, text_col: str, words: int) -
     sets = _with_shingles(texts.withColumn("item_key", F.xxhash64("item", "text")), words)
     sets = sets.withColumn("shingles", F.array_sort(F.array_distinct("shingles")))
     return sets.select(
-        "item", "item_key", F.size("shingles").alias("n_shingles"), F.posexplode("shingles").alias("place", "shingle")
+        "item", "item_key", F.size("shingles").alias("n_shingles"), F.posexplode_outer("shingles").alias("place", "shingle")
     )
