@@ -14,7 +14,6 @@ import base64
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockflow.llm.hashing import mix, pieces, text_bytes
+from dockflow.llm.piece_memory import PieceMemory
 
 #: How texts are cut before merging: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -103,22 +103,10 @@ def _encoder(ranks: bytes, pattern: str) -> BytePairEncoder:
     return BytePairEncoder({base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}, pattern)
 
 
-class _Places(dict):
-    """Number pieces in order of their first appearance; ``new`` lists the latest."""
-
-    new: list[str]
-
-    def __missing__(self, piece: str) -> int:
-        self[piece] = place = len(self)
-        self.new.append(piece)
-        return place
-
-
 class BytePairEncoder:
     """Encodes and decodes with a fixed vocabulary of byte tokens and ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._split = regex.compile(pattern).findall
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = [
             (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
@@ -134,7 +122,8 @@ class BytePairEncoder:
         self._token_sizes = np.array([len(t) for t in tokens], np.int64)
         self._token_starts = np.cumsum(self._token_sizes) - self._token_sizes
         self._token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self._forget()
+        merge = lambda new: self._merge([p.encode() for p in new])
+        self.encode = PieceMemory(regex.compile(pattern).findall, merge, REMEMBERED).encode
 
     def _build_table(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Open addressing: a pair lies in the first free slot from its hash on."""
@@ -168,30 +157,6 @@ class BytePairEncoder:
             open_ = open_[~hit & (found != -1)]
         return ranks
 
-    def _forget(self) -> None:
-        self._places = _Places()
-        self._ids = np.zeros(0, np.int64)
-        self._ends = np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts after each other, and the texts' bounds in them."""
-        if len(self._places) > REMEMBERED:
-            self._forget()
-        split = [self._split(t) for t in texts]
-        counts = np.array([len(s) for s in split], np.int64)
-        self._places.new = []
-        places = np.fromiter(map(self._places.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
-        if self._places.new:
-            ids, sizes = self._merge([p.encode() for p in self._places.new])
-            self._ids = np.concatenate([self._ids, ids])
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(sizes)])
-        starts = self._ends[places]
-        sizes = self._ends[places + 1] - starts
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self._ids[np.arange(total) + np.repeat(starts - ends + sizes, sizes)]
-        return ids, np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all ids after each other, and the texts' bounds in them."""
         sizes = self._token_sizes[ids]

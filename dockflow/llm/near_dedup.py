@@ -242,7 +242,7 @@ def _links(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         compared.join(outside, "pivot", "left_semi")
         .withColumn("prefix", differing - F.greatest(shared, F.lit(1)) + 1)
         .where("prefix > 0")
-        .select("node", "pivot", "linked", "prefix", F.explode(F.concat("added", "removed")).alias("token"))
+        .select("node", "pivot", "linked", "n", differing.alias("differing"), "prefix", F.explode(F.concat("added", "removed")).alias("token"))
     )
     tokens = materialise(tokens, "differences")
     counts = tokens.groupBy("pivot", "token").agg(F.count("*").alias("holders"))
@@ -252,7 +252,10 @@ def _links(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("place", F.row_number().over(rarest))
         .where("place <= prefix and holders > 1")
         .join(labels, "node", "left")
-        .select("pivot", "token", "node", "linked", F.coalesce("component", "node").alias("component"))
+        .select(
+            "pivot", "token", "node", "linked", F.coalesce("component", "node").alias("component"),
+            "n", "differing", (F.col("place") - F.col("differing")).alias("behind"),
+        )
     )
     tokens = materialise(tokens, "prefixes")
     # Only tokens that join different groups, at least one side beyond the pivot's reach, matter.
@@ -262,11 +265,15 @@ def _links(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .where("low != high and not all_linked").select("pivot", "token")
     )
     tokens = tokens.join(mixed, ["pivot", "token"], "left_semi")
-    x = tokens.where("not linked").select("pivot", "token", "node", "component")
-    y = tokens.select("pivot", "token", F.col("node").alias("other"), "linked", F.col("component").alias("theirs"))
+    x = tokens.where("not linked").drop("linked")
+    y = tokens.select("pivot", "token", "linked", *[F.col(c).alias(f"other_{c}") for c in x.columns[2:]])
+    # This pair must share so many differences, and behind their first common one both need room for the rest.
+    needed = (F.col("differing") + F.col("other_differing") - (F.col("n") + F.col("other_n")) * bound) / 2
+    room = 1 - F.greatest("behind", "other_behind")
     pairs = (
         x.join(y, ["pivot", "token"])
-        .where("component != theirs and (linked or node < other)")
+        .where("component != other_component and (linked or node < other_node)").where(room >= needed - 1e-9)
+        .withColumnRenamed("other_node", "other")
         .select("node", "other").distinct()
     )
     theirs = sets.select(F.col("node").alias("other"), F.col("items").alias("other_items"))
