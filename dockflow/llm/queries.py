@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm import (
-    byte_bpe, decontamination, line_dedup, line_quality, near_dedup, sharding, text_outliers, url_rules,
+    byte_bpe, decontamination, line_dedup, line_quality, near_dedup, sharding, text_outliers, token_files,
+    url_rules,
 )
+from dockflow.session import work_path
 from dockflow.sources.tables import table_path
 
 #: Listed URL rules: host, start of the path, verdict.
@@ -86,6 +88,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of every document in compressed token files, read back from them."""
+    folder = work_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """Every fifth document by a checksum of its id; its labels are never learned."""
     return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % 5 == 0

@@ -6,9 +6,9 @@ in step with each other, one id of each at a time, as arrays.
 
 An id is first compared with what followed the last two ids before (order 2) and
 what followed the last one (order 1). Which of them is right, or else how many
-bits the id has, is one symbol. Its odds add up from three adaptive counts: of
-the block so far (order 0), after the last symbol, and for the predictions' recent
-success. Bits of an id that no one predicted are coded with even odds.
+bits the id has, is one symbol. Its odds are mixed from two adaptive counts: of all
+ids of the block so far (order 0), and of those met while the two predictions had
+the same recent success. Bits of an id that neither predicted have even odds.
 """
 
 from __future__ import annotations
@@ -18,11 +18,11 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 8192
+BLOCK_IDS = 2048
 #: Ids must be below this, so that their bits fit one coding step.
 MAX_ID = 1 << 16
 _SYMBOLS = 19  # predicted by order 2, by order 1, or 0 to 16 bits
-_SLOTS = 4096
+_SLOTS = 1024
 _GAIN, _FULL = 24, 1 << 12
 _HEAD = struct.Struct("<4sII")
 _MAGIC = b"TKR1"
@@ -34,12 +34,11 @@ class _Model:
 
     def __init__(self, n: int):
         self.n = n
-        self.counts = np.ones((n, _SYMBOLS), np.int64)
-        self.after = np.zeros((n, _SYMBOLS, _SYMBOLS), np.int64)
-        self.hits = np.zeros((n, 16, _SYMBOLS), np.int64)
+        self.counts = np.ones((n, _SYMBOLS), np.int32)
+        self.hits = np.zeros((n, 16, _SYMBOLS), np.int32)
         self.next1 = np.full((n, _SLOTS), -1, np.int32)
         self.next2 = np.full((n, _SLOTS), -1, np.int32)
-        self.last, self.last2, self.symbol = (np.zeros(n, np.int64) for _ in range(3))
+        self.last, self.last2 = np.zeros(n, np.int64), np.zeros(n, np.int64)
         self.trust1, self.trust2 = np.zeros(n, np.int64), np.zeros(n, np.int64)
 
     def keep(self, n: int) -> None:
@@ -55,22 +54,23 @@ class _Model:
         self.slot2 = (self.last * 40503 + self.last2 * 30011 >> 3) & (_SLOTS - 1)
         self.guess1, self.guess2 = self.next1[every, self.slot1], self.next2[every, self.slot2]
         self.trust = self.trust2 * 4 + self.trust1
-        total = np.zeros((self.n, _SYMBOLS + 1), np.int64)
-        np.cumsum(self.counts + self.after[every, self.symbol] + 2 * self.hits[every, self.trust], axis=1, out=total[:, 1:])
+        total = np.zeros((self.n, _SYMBOLS + 1), np.int32)
+        np.cumsum(self.counts + self.hits[every, self.trust], axis=1, out=total[:, 1:])
         return total
 
     def learn(self, ids: np.ndarray, symbols: np.ndarray) -> None:
         every = np.arange(self.n)
-        for counts, place in ((self.counts, (every,)), (self.after, (every, self.symbol)), (self.hits, (every, self.trust))):
-            counts[(*place, symbols)] += _GAIN
-            full = np.flatnonzero(counts[(*place, symbols)] > _FULL)
+        for counts, gain, place in ((self.counts, _GAIN, (every,)), (self.hits, 2 * _GAIN, (every, self.trust))):
+            grown = counts[(*place, symbols)] + gain
+            counts[(*place, symbols)] = grown
+            full = np.flatnonzero(grown > _FULL)
             if len(full):
                 rows = tuple(p[full] for p in place)
                 counts[rows] = (counts[rows] + 1) // 2
         self.trust1 = np.where(self.guess1 == ids, np.minimum(self.trust1 + 1, 3), 0)
         self.trust2 = np.where(self.guess2 == ids, np.minimum(self.trust2 + 1, 3), 0)
         self.next1[every, self.slot1] = self.next2[every, self.slot2] = ids
-        self.last2, self.last, self.symbol = self.last, ids, symbols
+        self.last2, self.last = self.last, ids
 
 
 def _bits(ids: np.ndarray) -> np.ndarray:
