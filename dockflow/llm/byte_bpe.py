@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.llm.batches import map_batches
 from dockflow.llm.hashing import mix, pieces, text_bytes
 from dockflow.llm.piece_memory import PieceMemory
 
@@ -90,7 +91,7 @@ def _with_column(docs: DataFrame, source: str, name: str, kind: T.DataType, add)
             for i, j, made in add(values):
                 yield pa.RecordBatch.from_arrays([*(c.slice(i, j - i) for c in columns), made], names=schema.names)
 
-    return kept.mapInArrow(run, schema)
+    return map_batches(kept, run, schema)
 
 
 def _read(path: str) -> bytes:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.llm.batches import map_batches
 from dockflow.llm.hashing import mix, span_hashes, word_batches
 from dockflow.llm.sizes import small_or_shuffled
 from dockflow.session import materialise
@@ -93,7 +94,7 @@ def _lines(texts: DataFrame, min_words: int) -> DataFrame:
                 ], names=schema.names)
                 at += n
 
-    return texts.mapInArrow(run, schema)
+    return map_batches(texts, run, schema)
 
 
 def line_batches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.llm.batches import map_batches
 from dockflow.llm.hashing import word_batches
 
 #: Measures of a line: shares of kinds of characters and words, and its length.
@@ -173,7 +174,7 @@ def train(
                 at += len(rows)
 
     rows, n = [], 0
-    for row in texts.mapInArrow(measure, schema).toLocalIterator():
+    for row in map_batches(texts, measure, schema).toLocalIterator():
         n += len(row.lengths)
         if n > max_lines:
             break
@@ -202,4 +203,4 @@ def score_documents(docs: DataFrame, field: LineField, text_col: str = "text", s
             scores = [field.scores(lines) for lines in line_measures(text)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate([np.zeros(0), *scores]))], names=schema.names)
 
-    return texts.mapInArrow(run, schema)
+    return map_batches(texts, run, schema)

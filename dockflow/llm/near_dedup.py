@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.llm.batches import map_batches
 from dockflow.llm.hashing import distinct_by_owner, mix, shingles, word_batches
 from dockflow.operators.components import connected_components
 from dockflow.session import materialise
@@ -116,7 +117,7 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
                     names=schema.names,
                 )
 
-    return texts.mapInArrow(run, schema)
+    return map_batches(texts, run, schema)
 
 
 def fingerprints(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -219,9 +220,9 @@ def _full_sets(texts: DataFrame, rows: DataFrame, nodes: DataFrame, words: int)
                     [pa.array(fingerprints(items, bounds).view(np.int64)), sets], names=schema.names
                 )
 
-    found = texts.join(ids, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi").mapInArrow(run, schema)
+    one_each = texts.join(ids, F.col("id").eqNullSafe(F.col("wanted_id")), "left_semi")
     # Rows with repeated ids can bring a set twice, or one that nobody asked for.
-    return found.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    return map_batches(one_each, run, schema).join(wanted, "node", "left_semi").dropDuplicates(["node"])
 
 
 def _links(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.llm.batches import map_batches
 from dockflow.llm.hashing import mix, word_batches
 from dockflow.llm.line_dedup import line_batches
 from dockflow.session import materialise
@@ -50,7 +51,7 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(c.slice(at, n) for c in others), *map(pa.array, counts)], names=schema.names)
                 at += n
 
-    return texts.mapInArrow(run, schema)
+    return map_batches(texts, run, schema)
 
 
 def count_texts(texts: pa.Array) -> Iterator[np.ndarray]:

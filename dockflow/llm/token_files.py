@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dockflow.llm.batches import map_batches
 from dockflow.llm.hashing import CHUNK_BYTES, pieces, text_bytes
 from dockflow.llm.piece_memory import PieceMemory
 from dockflow.llm.range_coder import decode, encode
@@ -73,7 +74,8 @@ def write_token_files(
         if ids:
             yield row()
 
-    texts.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(run, schema).write.parquet(folder)
+    in_order = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
+    map_batches(in_order, run, schema).write.parquet(folder)
 
 
 @lru_cache(1)
