@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -20,4 +21,9 @@ def map_batches(df: DataFrame, run: Callable, schema: T.StructType | str) -> Dat
     conf = df.sparkSession.conf
     if not 0 < int(conf.get(_ROWS)) <= MOST_ROWS:
         conf.set(_ROWS, str(MOST_ROWS))
-    return df.mapInArrow(run, schema)
+
+    def run_and_free(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
+
+    return df.mapInArrow(run_and_free, schema)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Widths of the padded matrices; longer pieces take the priority queue.
 WIDTHS = (2, 4, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 128)
 #: Distinct pieces that a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _NONE = np.int64(2**62)
 
 
@@ -66,12 +66,12 @@ def decode_ids(
     ranks = _read(ranks_path)
 
     def add(lists: pa.Array) -> Iterator[tuple[int, int, pa.Array]]:
-        encoder = _encoder(ranks, SPLIT_PATTERN)
+        decoder = _decoder(ranks)
         lists = lists.fill_null([])
         bounds = np.asarray(lists.offsets).astype(np.int64)
         ids = np.asarray(lists.values)
         for i, j in pieces(bounds * 4):
-            data, cuts = encoder.decode(ids[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
+            data, cuts = decoder.decode(ids[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
             yield i, j, pa.Array.from_buffers(
                 pa.binary(), j - i, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]
             )
@@ -99,30 +99,54 @@ def _read(path: str) -> bytes:
         return f.read()
 
 
-@lru_cache(2)
-def _encoder(ranks: bytes, pattern: str) -> BytePairEncoder:
-    return BytePairEncoder({base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}, pattern)
+def _ranks(data: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(t): int(r) for t, r in map(bytes.split, data.splitlines())}
+
+
+@lru_cache(1)
+def _encoder(data: bytes, pattern: str) -> BytePairEncoder:
+    return BytePairEncoder(_ranks(data), pattern)
+
+
+@lru_cache(1)
+def _decoder(data: bytes) -> TokenBytes:
+    return TokenBytes(_ranks(data))
+
+
+class TokenBytes:
+    """Decodes ids to the bytes of their tokens."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        by_id = dict(zip(ranks.values(), ranks))
+        tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+        self._sizes = np.array([len(t) for t in tokens], np.int64)
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of all ids after each other, and the texts' bounds in them."""
+        sizes = self._sizes[ids]
+        if (sizes == 0).any() or (ids < 0).any():
+            raise ValueError("an id has no token")
+        ends = np.cumsum(sizes)
+        total = int(ends[-1]) if len(ends) else 0
+        at = np.arange(total) + np.repeat(self._starts[ids] - ends + sizes, sizes)
+        return self._bytes[at], np.concatenate([[0], ends])[bounds]
 
 
 class BytePairEncoder:
-    """Encodes and decodes with a fixed vocabulary of byte tokens and ranks."""
+    """Encodes texts with a fixed vocabulary of byte tokens and ranks."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        pairs = [
-            (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
+        pairs = (
+            x
             for token, rank in ranks.items()
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
-        ]
-        keys, values = np.array(pairs, np.int64).reshape(-1, 2).T
-        self._build_table(keys, values)
-        self._pairs = dict(pairs)
-        by_id = dict(zip(ranks.values(), ranks))
-        tokens = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
-        self._token_sizes = np.array([len(t) for t in tokens], np.int64)
-        self._token_starts = np.cumsum(self._token_sizes) - self._token_sizes
-        self._token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+            for x in (ranks[token[:i]] << 32 | ranks[token[i:]], rank)
+        )
+        self._build_table(*np.fromiter(pairs, np.int64).reshape(-1, 2).T)
         merge = lambda new: self._merge([p.encode() for p in new])
         self.encode = PieceMemory(regex.compile(pattern).findall, merge, REMEMBERED).encode
 
@@ -139,6 +163,12 @@ class BytePairEncoder:
             self._values[slots[placed]] = values[placed]
             keys, values, slots = keys[~placed], values[~placed], (slots[~placed] + 1) & self._mask
 
+    @cached_property
+    def _pairs(self) -> dict[int, int]:
+        """The table as a dictionary, which is faster for one pair at a time."""
+        used = self._keys >= 0
+        return dict(zip(self._keys[used].tolist(), self._values[used].tolist()))
+
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return (mix(keys.view(np.uint64)) & np.uint64(self._mask)).astype(np.int64)
 
@@ -158,16 +188,6 @@ class BytePairEncoder:
             open_ = open_[~hit & (found != -1)]
         return ranks
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of all ids after each other, and the texts' bounds in them."""
-        sizes = self._token_sizes[ids]
-        if (sizes == 0).any() or (ids < 0).any():
-            raise ValueError("an id has no token")
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.arange(total) + np.repeat(self._token_starts[ids] - ends + sizes, sizes)
-        return self._token_bytes[at], np.concatenate([[0], ends])[bounds]
-
     def _merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(w) for w in words], np.int64)
         flat = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]

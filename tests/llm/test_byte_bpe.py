@@ -8,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dockflow.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, decode_ids, encode_texts
+from dockflow.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, TokenBytes, decode_ids, encode_texts
 
 
 @pytest.fixture(scope="module")
@@ -40,10 +40,10 @@ def odd_texts():
         yield "".join(rng.choice("=-+/*") for _ in range(n))
 
 
-def test_ids_equal_the_library_and_decode_to_the_text(encoder, library):
+def test_ids_equal_the_library_and_decode_to_the_text(encoder, ranks, library):
     texts = list(odd_texts())
     ids, bounds = encoder.encode(texts)
-    data, cuts = encoder.decode(ids, bounds)
+    data, cuts = TokenBytes(ranks).decode(ids, bounds)
     for i, text in enumerate(texts):
         assert ids[bounds[i] : bounds[i + 1]].tolist() == library.encode_ordinary(text)
         assert data[cuts[i] : cuts[i + 1]].tobytes() == text.encode()
@@ -68,6 +68,6 @@ def test_columns_nulls_and_clashes(spark, ranks_path, library):
     assert encode_texts(docs.limit(0), ranks_path).collect() == []
 
 
-def test_ids_without_token_are_refused(encoder):
+def test_ids_without_token_are_refused(ranks):
     with pytest.raises((ValueError, IndexError)):
-        encoder.decode(np.array([10**6]), np.array([0, 1]))
+        TokenBytes(ranks).decode(np.array([10**6]), np.array([0, 1]))
