@@ -380,8 +380,8 @@ def rebalancing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per poll and district: stations nearly empty or nearly full (under a
     tenth of capacity, compared exactly in integers) and the bikes to move."""
     cap = F.col("capacity")
-    near_empty = F.col("num_bikes_available") * 10 < cap
-    near_full = F.col("num_docks_available") * 10 < cap
+    near_empty = F.col("num_bikes_available").cast("long") * 10 < cap
+    near_full = F.col("num_docks_available").cast("long") * 10 < cap
     half = F.ceil(cap / 2)
     return (
         clean_snapshots(spark, data_dir)

@@ -10,6 +10,8 @@ ingest. Fetch and parse errors raise; a poll the rules reject is listed in
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +28,8 @@ def _stamp(batch_stamp: str | None) -> str:
 def ingest_live(spark: SparkSession, feed: str, url: str, out_dir: str,
                 batch_stamp: str | None = None, **source_options) -> DataFrame:
     stamp = _stamp(batch_stamp)
-    pages_path = f"{out_dir}/pages"
+    # Every poll has pages of its own and replaces the raw snapshot with them.
+    pages_path = f"{out_dir}/pages/{re.sub('[^0-9A-Za-z]+', '-', stamp)}-{uuid.uuid4().hex[:8]}"
     land_pages(spark, url, pages_path, feed, stamp, **source_options)
     return run_ingest(spark, pages_path, feed, out_dir)
 

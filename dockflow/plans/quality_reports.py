@@ -20,6 +20,7 @@ from dockflow.schemas import AVAILABILITY_COLUMNS, COUNT_COLUMNS, STATION_COLUMN
 from dockflow.sources.tables import read_availability_raw, read_stations_raw
 
 _DATE_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_WITH_ZONE = f"^{_DATE_TIME}(Z|[+-][0-9]{{2}}:[0-9]{{2}})\\z"
 
 
 def _distinct_key_count(code: F.Column) -> F.Column:
@@ -38,7 +39,7 @@ def availability_quality_report(spark: SparkSession, data_dir: str) -> DataFrame
         F.count_if(any_negative).alias("negative_count"),
         F.count_if(any_null).alias("null_count"),
         F.count_if(~any_null & ~parts_match_total()).alias("parts_mismatch"),
-        F.count_if(parse_event_time(F.col("last_reported")).isNull()).alias("bad_report_time"),
+        F.count_if(~F.coalesce(F.col("last_reported").rlike(_WITH_ZONE), F.lit(False))).alias("bad_report_time"),
         F.count_if(F.col("lat").isNull() | F.col("lon").isNull()).alias("no_coordinates"),
         (F.count(F.lit(1)) - _distinct_key_count(code)).alias("repeated_keys"),
     )
@@ -54,11 +55,11 @@ def last_reported_shape(text: F.Column) -> F.Column:
     parses = parse_event_time(text).isNotNull()
     return (
         F.when(text.isNull(), "null")
-        .when(text.rlike(f"^{_DATE_TIME}Z$") & parses, "utc_z")
-        .when(text.rlike(f"^{_DATE_TIME}[+-]00:00$") & parses, "utc_offset")
-        .when(text.rlike(f"^{_DATE_TIME}[+-][0-9]{{2}}:[0-9]{{2}}$") & parses, "offset")
-        .when(text.rlike(f"^{_DATE_TIME}$"), "no_offset")
-        .when(text.rlike(rf"^{_DATE_TIME}\.[0-9]+(Z|[+-][0-9]{{2}}:[0-9]{{2}})?$"), "fraction")
+        .when(text.rlike(f"^{_DATE_TIME}Z\\z") & parses, "utc_z")
+        .when(text.rlike(f"^{_DATE_TIME}[+-]00:00\\z") & parses, "utc_offset")
+        .when(text.rlike(f"^{_DATE_TIME}[+-][0-9]{{2}}:[0-9]{{2}}\\z") & parses, "offset")
+        .when(text.rlike(f"^{_DATE_TIME}\\z"), "no_offset")
+        .when(text.rlike(rf"^{_DATE_TIME}\.[0-9]+(Z|[+-][0-9]{{2}}:[0-9]{{2}})?\z"), "fraction")
         .otherwise("other")
     )
 
@@ -164,7 +165,8 @@ report AS (
     count(*) FILTER (WHERE num_bikes_available IS NULL OR num_docks_available IS NULL OR mechanical IS NULL OR ebike IS NULL) AS null_count,
     count(*) FILTER (WHERE num_docks_available IS NOT NULL
       AND CAST(mechanical AS BIGINT) + ebike <> num_bikes_available) AS parts_mismatch,
-    count(*) FILTER (WHERE ev IS NULL) AS bad_report_time,
+    count(*) FILTER (WHERE NOT coalesce(regexp_full_match(last_reported,
+      '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:[0-9]{{2}})'), false)) AS bad_report_time,
     count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS no_coordinates,
     count(*) - count(DISTINCT coalesce(code, chr(0) || 'null')) AS repeated_keys
   FROM raw GROUP BY timestamp

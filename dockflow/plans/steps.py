@@ -16,7 +16,7 @@ from dockflow.functions.keys import sentinel_to_double as text_to_double
 from dockflow.functions.timecols import parse_event_time as strict_event_time
 from dockflow.functions.timecols import poll_time
 from dockflow.operators.enrich import latest_per_station as newest_station_rows
-from dockflow.operators.enrich import project_facts
+from dockflow.operators.enrich import project_facts, project_station_details
 from dockflow.operators.quality import counts_non_negative, has_coordinates, parts_match_total
 from dockflow.plans.cleaning import clean_stations_frame, dedup_snapshots as dedup_rows
 from dockflow.plans.cleaning import dedup_stations as dedup_station_rows
@@ -26,7 +26,9 @@ from dockflow.plans.oracle_sql import CLEAN_AVAILABILITY_SQL, CLEAN_STATIONS_SQL
 from dockflow.schemas import AVAILABILITY_COLUMNS
 from dockflow.session import work_path
 from dockflow.sinks.parquet import export_csv, overwrite_parquet, read_csv_export
-from dockflow.sources.feed import AVAILABILITY_MAPPING, STATION_MAPPING, explode_records, select_pages, typed_records
+from dockflow.sources.feed import (
+    AVAILABILITY_MAPPING, POLL_KEYS, STATION_MAPPING, explode_records, select_pages, type_failures, typed_records,
+)
 from dockflow.sources.tables import read_availability_raw, read_feed_pages, read_stations_raw
 
 # Sources ----------------------------------------------------------------------
@@ -55,6 +57,17 @@ def normalize_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(spark, data_dir, "availability", AVAILABILITY_MAPPING).select(*AVAILABILITY_COLUMNS)
 
 
+def accepted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed availability records of polls without any wrongly typed count.
+
+    One count sent as text or as a fraction makes the whole poll unfit.
+    """
+    pages = read_feed_pages(spark, data_dir).where(F.col("feed") == "availability")
+    records = explode_records(select_pages(pages))
+    fit = records.join(type_failures(records, "availability"), POLL_KEYS, "left_anti")
+    return typed_records(fit, AVAILABILITY_MAPPING).select(*AVAILABILITY_COLUMNS)
+
+
 def normalize_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station feed records mapped to the 7 raw columns."""
     from dockflow.schemas import STATION_COLUMNS
@@ -100,7 +113,7 @@ def filter_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_parts_match_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_availability_raw(spark, data_dir).where(counts_non_negative() & parts_match_total())
+    return read_availability_raw(spark, data_dir).where(parts_match_total())
 
 
 def filter_has_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +127,11 @@ def project_join_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_facts(clean_availability_frame(read_availability_raw(spark, data_dir)))
 
 
+def project_station_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station code and the five details that the enrichment join takes from the catalogue."""
+    return project_station_details(clean_stations_frame(read_stations_raw(spark, data_dir)))
+
+
 def enrich_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched_from_raw(spark, data_dir)
 
@@ -215,8 +233,8 @@ def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILTER_NON_NEGATIVE_SQL = """SELECT * FROM availability_raw
 WHERE num_bikes_available >= 0 AND num_docks_available >= 0 AND mechanical >= 0 AND ebike >= 0"""
-FILTER_PARTS_MATCH_TOTAL_SQL = f"""{FILTER_NON_NEGATIVE_SQL}
-  AND CAST(mechanical AS BIGINT) + CAST(ebike AS BIGINT) = num_bikes_available"""
+FILTER_PARTS_MATCH_TOTAL_SQL = """SELECT * FROM availability_raw
+WHERE CAST(mechanical AS BIGINT) + CAST(ebike AS BIGINT) = num_bikes_available"""
 FILTER_HAS_COORDINATES_SQL = "SELECT * FROM stations_raw WHERE lat IS NOT NULL AND lon IS NOT NULL"
 PARQUET_SCAN_SQL = "SELECT * FROM availability_raw"
 PARQUET_SNAPSHOT_SINK_SQL = PARQUET_SCAN_SQL
@@ -229,4 +247,6 @@ FROM ({CLEAN_STATIONS_SQL})"""
 PROJECT_JOIN_INPUTS_SQL = f"""SELECT stationcode, event_ts, num_bikes_available, num_docks_available,
   mechanical, ebike, is_installed, is_renting, is_returning, last_reported, arrondissement
 FROM ({CLEAN_AVAILABILITY_SQL})"""
+PROJECT_STATION_INPUTS_SQL = f"""SELECT stationcode, name, capacity, lat, lon, station_opening_hours
+FROM ({CLEAN_STATIONS_SQL})"""
 CSV_EXPORT_SQL = CLEAN_STATIONS_SQL

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -57,12 +58,23 @@ def export_csv(df: DataFrame, path: str, **options: str) -> None:
     By default the export is lossless (see ``LOSSLESS_CSV``); pass options to
     override, e.g. ``timestampFormat`` for consumers that expect milliseconds.
     """
-    df.write.mode("overwrite").options(**{**LOSSLESS_CSV, **options}).csv(path)
+    texts = {c: _mark(F.col(c)) for c, kind in df.dtypes if kind == "string"}
+    df.withColumns(texts).write.mode("overwrite").options(**{**LOSSLESS_CSV, **options}).csv(path)
 
 
 def read_csv_export(spark, path: str, schema, **options: str) -> DataFrame:
     """Read a CSV export back with the options it was written with."""
-    return spark.read.schema(schema).options(**{**LOSSLESS_CSV, **options}).csv(path)
+    rows = spark.read.schema(schema).options(**{**LOSSLESS_CSV, "multiLine": "true", **options}).csv(path)
+    return rows.withColumns({c: _unmark(F.col(c)) for c, kind in rows.dtypes if kind == "string"})
+
+
+def _mark(text: Column) -> Column:
+    """Put a backslash before a text that reads like the null mark."""
+    return F.when(text.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unmark(text: Column) -> Column:
+    return F.when(text.rlike(r"^\\\\+N\z"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def publish_parquet_and_csv(df: DataFrame, parquet_path: str, csv_path: str) -> DataFrame:

@@ -84,7 +84,9 @@ class PagedFeedReader(DataSourceReader):
         if self.total is not None:
             pages = max(1, -(-self.total // self.limit))
             per = -(-pages // self.n)
-            return [PageStride(i * per, 1, min(pages, (i + 1) * per) - 1) for i in range(self.n) if i * per < pages]
+            ranges = [PageStride(i * per, 1, (i + 1) * per - 1) for i in range(self.n) if i * per < pages]
+            # The feed may have grown: the last range goes on until a short page ends the scan.
+            return [*ranges[:-1], PageStride(ranges[-1].first_page, 1, None)]
         return [PageStride(i, self.n, None) for i in range(self.n)]
 
     def read(self, partition: PageStride):

@@ -72,3 +72,12 @@ def test_csv_export_holds_the_same_rows(spark, data):
     published = enrichment.enrich_availability(spark, data, out_dir=out)
     back = read_csv_export(spark, f"{out}/csv", published.schema)
     assert published.exceptAll(back).count() == 0 and back.exceptAll(published).count() == 0
+
+
+def test_csv_export_keeps_line_breaks_and_null_marks(spark, tmp_path):
+    from dockflow.sinks.parquet import export_csv, read_csv_export
+
+    rows = [(1, "two\nlines"), (2, "\\N"), (3, None), (4, ""), (5, "\\\\N"), (6, ' "q", x ')]
+    df = spark.createDataFrame(rows, "id int, name string")
+    export_csv(df, str(tmp_path / "csv"))
+    assert sorted(tuple(r) for r in read_csv_export(spark, str(tmp_path / "csv"), df.schema).collect()) == rows

@@ -5,6 +5,7 @@ landed data may or may not contain.
 """
 
 import datetime as dt
+import itertools
 import random
 
 import pytest
@@ -21,9 +22,10 @@ from dockflow.operators.sequences import exponential_smoothing, with_previous, w
 
 
 def test_flag_values(spark):
-    rows = [("oui", True), ("OUI", True), (" Oui ", True), ("   oUi", True), ("\toui ", True),
-            ("non", False), ("NON", False), ("  Non ", False), ("", False), (None, False), ("   ", False),
-            ("yes", False), ("0", False), ("1", False), ("vrai", False), ("true", False)]
+    spellings = ["".join(p) for p in itertools.product("oO", "uU", "iI")]
+    spaces = ["", "\n", "\u00a0\u2003", "\r \x0b"]
+    rows = [(before + word + after, True) for word in spellings for before in spaces for after in spaces]
+    rows += [(near, False) for near in ("o ui", "ouii", "ou", "oui.", "0ui", "\u200boui", "ouioui", "\n", None)]
     df = spark.createDataFrame(rows, "v string, want boolean")
     got = df.select("want", parse_yes_flag(F.col("v")).alias("got")).collect()
     assert all(r.got is r.want for r in got)

@@ -84,3 +84,8 @@ def test_command_line_runs_ingest_and_enrich(spark, data_root):
                      "--run-ts", "2026-04-01T00:00:00"]) == 0
     assert cli.main(["load-history", "--enriched", f"{out}/enriched/data", "--history", f"{out}/history"]) == 0
     assert spark.read.parquet(f"{out}/history").count() == spark.read.parquet(f"{out}/enriched/data").count()
+
+
+def test_scan_ends_only_with_a_short_page(spark):
+    full = read_pages(spark, write_feed(250), partitions=2, total=200).collect()
+    assert sorted(p.feed_offset for p in full) == [0, 100, 200]
