@@ -48,6 +48,8 @@ def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Token ids of every document, and its text as the ids decode to it."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
     encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks).drop("text")
+    # Written first, so that no task needs a Python process for encoding and one for decoding at once.
+    encoded = materialise(encoded, "token-ids")
     return byte_bpe.decode_ids(encoded, ranks).select(
         "doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
         F.col("decoded").cast("string").alias("text"),

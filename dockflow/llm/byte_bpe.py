@@ -152,7 +152,7 @@ class BytePairEncoder:
 
     def _build_table(self, keys: np.ndarray, values: np.ndarray) -> None:
         """Open addressing: a pair lies in the first free slot from its hash on."""
-        self._mask = (1 << max(4, int(4 * len(keys)).bit_length())) - 1
+        self._mask = (1 << max(4, (2 * len(keys)).bit_length())) - 1
         self._keys = np.full(self._mask + 1, -1, np.int64)
         self._values = np.full(self._mask + 1, _NONE, np.int64)
         slots = self._slots(keys)
