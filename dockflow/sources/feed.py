@@ -161,11 +161,12 @@ def poll_outcomes(pages: DataFrame) -> DataFrame:
 
 def explode_records(selected: DataFrame) -> DataFrame:
     """One row per record of the selected pages: ``record_index`` (position in
-    the page's results), ``record_text`` and ``record`` (as VARIANT)."""
+    the page's results), ``record_text`` and ``record`` (as VARIANT, null for
+    a result that is no JSON value of its own, such as a bare string)."""
     return (
         selected.select(*POLL_KEYS, "page_id", "feed_offset", "page_index", "poll_reason",
                         F.posexplode("records").alias("record_index", "record_text"))
-        .withColumn("record", F.parse_json(F.col("record_text")))
+        .withColumn("record", F.try_parse_json(F.col("record_text")))
     )
 
 
@@ -193,9 +194,9 @@ def typed_records(records: DataFrame, mapping: list[tuple[str, str, str]]) -> Da
 
 
 def type_failures(records: DataFrame, feed: str) -> DataFrame:
-    """Polls whose records carry a wrongly typed integer field."""
+    """Polls with a result that is no JSON object or has a wrongly typed integer field."""
     bad = [is_wrongly_typed_integer(_field(F.col("record"), f)) for f in INTEGER_FIELDS[feed]]
-    any_bad = bad[0]
-    for b in bad[1:]:
+    any_bad = ~F.coalesce(F.schema_of_variant("record").startswith("OBJECT"), F.lit(False))
+    for b in bad:
         any_bad = any_bad | b
     return records.where(any_bad).select(*POLL_KEYS).distinct().withColumn("_bad_type", F.lit(True))

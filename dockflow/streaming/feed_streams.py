@@ -70,7 +70,7 @@ def poll_assembler(late_hours: int = LATE_PAGE_HOURS, integer_fields: tuple = tu
         if not pages:
             return None
         limit = pages[0]["page_limit"]
-        offset, selected = 0, []
+        offset, selected, records = 0, [], []
         while True:
             page = counted.get(offset)
             if page is None:
@@ -85,11 +85,11 @@ def poll_assembler(late_hours: int = LATE_PAGE_HOURS, integer_fields: tuple = tu
                 return selected, "unreadable_page"
             results = body.get("results") if isinstance(body, dict) else None
             results = results if isinstance(results, list) else []
+            records += results
             if len(results) < page["page_limit"]:
-                for r in (x for p in selected for x in (json.loads(p["body"]).get("results") or [])
-                          if isinstance(json.loads(p["body"]), dict)):
-                    if isinstance(r, dict) and any(
-                        f in r and r[f] is not None and (not isinstance(r[f], int) or isinstance(r[f], bool))
+                for r in records:
+                    if not isinstance(r, dict) or any(
+                        r.get(f) is not None and (not isinstance(r[f], int) or isinstance(r[f], bool))
                         for f in integer_fields
                     ):
                         return selected, "wrong_type"

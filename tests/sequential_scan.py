@@ -123,7 +123,7 @@ def ingest(pages, feed):
         records = [r for _, results, _ in selected if results for r in results]
         if reason is None:
             for r in records:
-                if isinstance(r, dict) and any(
+                if not isinstance(r, dict) or any(
                     f in r and r[f] is not None and not is_int(r[f]) for f in INTEGER_FIELDS[feed]
                 ):
                     reason = "wrong_type"

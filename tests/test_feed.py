@@ -1,11 +1,17 @@
+import datetime
 import math
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 import sequential_scan as ref
 from dockflow.plans import ingest
+from dockflow.schemas import FEED_PAGES
+from dockflow.session import work_path
 from dockflow.sources.tables import read_feed_pages
+from dockflow.streaming import feed_streams
+from dockflow.streaming.batch_streams import run
 
 
 def bag(rows):
@@ -83,3 +89,35 @@ def test_flag_audit_counts_every_selected_record(spark, data):
     for f in ingest.FLAG_FIELDS:
         assert sum(r.n_records for r in audit if r.flag == f) == n
     assert all(r.parsed == (r.json_type == "string" and r.raw_value.strip().lower() == "oui") for r in audit)
+
+
+def odd_pages(spark):
+    """Availability polls of one page each, made up for the test, by the name of what is odd in them."""
+    good = '{"stationcode": "7", "numbikesavailable": 3, "capacity": null}'
+    bodies = {
+        "good": '{"results": [%s]}' % good,
+        "list": "[]",
+        "bare string": '{"results": [%s, "closed"]}' % good,
+        "null record": '{"results": [null]}',
+        "exponent": '{"results": [{"stationcode": "8", "ebike": 1e1, "capacity": 2.50}]}',
+    }
+    at = datetime.datetime(2026, 1, 1)
+    rows = [(i, "availability", name, "2026-01-01T00:00:00", 0, 100, 200, at, body)
+            for i, (name, body) in enumerate(bodies.items())]
+    return spark.createDataFrame(rows, FEED_PAGES)
+
+
+def test_odd_bodies_and_records_fail_only_their_own_poll(spark):
+    rows, failures = ingest.ingest_feed_frames(odd_pages(spark), "availability")
+    assert [r.stationcode for r in rows.collect()] == ["7"]
+    assert {r.endpoint: r.reason for r in failures.collect()} == dict.fromkeys(
+        ["bare string", "null record", "exponent"], "wrong_type")
+
+
+def test_page_stream_decides_odd_polls_like_the_batch_ingest(spark, tmp_path):
+    base = work_path(spark, "odd-pages")
+    pq.write_table(odd_pages(spark).toArrow(), tmp_path / "feed_pages.parquet")
+    run(feed_streams.stream_feed_pages_job(spark, str(tmp_path), f"{base}/out"))
+    assert [r.stationcode for r in feed_streams.read_assembled(spark, f"{base}/out").collect()] == ["7"]
+    failed = {r.endpoint: r.reason for r in spark.read.parquet(f"{base}/out/failed_polls").collect()}
+    assert failed == dict.fromkeys(["bare string", "null record", "exponent"], "wrong_type")
