@@ -16,12 +16,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.timecols import utc_hour_of_day, utc_slot
 from dockflow.plans.inputs import station_snapshots
+from dockflow.session import materialise
 
 HORIZON_S = 3600
 # The target is the station's first poll between 60 and 80 minutes later.
@@ -123,39 +124,80 @@ def empty_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_poll_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 20-minute slot between a station's first and last poll, with free
-    bikes and docks: observed where a poll landed, otherwise estimated by
-    interpolating in time between the nearest observed slots and marked
-    ``imputed``. A station's slot grid is bounded by the time span, so the
-    per-station ordering stays small however many shards list it."""
+    bikes and docks: observed where a poll landed, else estimated by a model
+    learned from the observed slots and marked ``imputed``."""
     return impute_missing_slots(_per_slot(spark, data_dir))
 
 
-def impute_missing_slots(observed: DataFrame) -> DataFrame:
-    """Fill the slot grid of each station from observed ``bikes``/``docks``
-    per (stationcode, slot) by linear interpolation in time."""
+IMPUTED = {"bikes": "num_bikes_available", "docks": "num_docks_available"}
+
+
+def slot_neighbourhood(observed: DataFrame) -> DataFrame:
+    """The slot grid of each station with what the other slots say about each one.
+
+    For ``bikes`` and ``docks``: the nearest observed values before and after,
+    the value between them in time, and the station's means over all its slots
+    and over those at the same hour of day. None of them uses the slot's own
+    value. A station's grid is bounded by the time span, however many shards
+    list the station.
+    """
     span = observed.groupBy("stationcode").agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
     grid = span.select("stationcode", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 20 MINUTES"))).alias("slot"))
-    full = grid.join(observed, ["stationcode", "slot"], "left")
+    full = grid.join(observed.select("stationcode", "slot", *IMPUTED), ["stationcode", "slot"], "left")
     secs = F.unix_seconds(F.col("slot")).cast("double")
-    order = Window.partitionBy("stationcode").orderBy("slot")
-    before = order.rowsBetween(Window.unboundedPreceding, 0)
-    after = order.rowsBetween(0, Window.unboundedFollowing)
-    seen_t = F.when(F.col("bikes").isNotNull(), secs)
-    filled = (
-        full.withColumn("_t0", F.last(seen_t, ignorenulls=True).over(before))
-        .withColumn("_b0", F.last("bikes", ignorenulls=True).over(before))
-        .withColumn("_d0", F.last("docks", ignorenulls=True).over(before))
-        .withColumn("_t1", F.first(seen_t, ignorenulls=True).over(after))
-        .withColumn("_b1", F.first("bikes", ignorenulls=True).over(after))
-        .withColumn("_d1", F.first("docks", ignorenulls=True).over(after))
-    )
-    w = F.when(F.col("_t1") > F.col("_t0"), (secs - F.col("_t0")) / (F.col("_t1") - F.col("_t0"))).otherwise(0.0)
-    return filled.select(
-        "stationcode",
-        F.col("slot").alias("slot_start"),
-        F.coalesce(F.col("bikes"), F.col("_b0") + (F.col("_b1") - F.col("_b0")) * w).alias("num_bikes_available"),
-        F.coalesce(F.col("docks"), F.col("_d0") + (F.col("_d1") - F.col("_d0")) * w).alias("num_docks_available"),
-        F.col("bikes").isNull().alias("imputed"),
+    seen = F.when(F.col("bikes").isNotNull(), F.struct(secs.alias("t"), *IMPUTED))
+    station = Window.partitionBy("stationcode")
+
+    def nearest(order: F.Column) -> F.Column:
+        return F.last(seen, ignorenulls=True).over(station.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+
+    def mean_of_others(value: str, group: Window) -> F.Column:
+        own = F.col(value)
+        n = F.count(own).over(group) - own.isNotNull().cast("int")
+        return F.when(n > 0, (F.sum(own).over(group) - F.coalesce(own, F.lit(0.0))) / n)
+
+    full = full.withColumn("_before", nearest(F.asc("slot"))).withColumn("_after", nearest(F.desc("slot")))
+    same_hour = Window.partitionBy("stationcode", utc_hour_of_day(F.col("slot")))
+    share = (secs - F.col("_before.t")) / (F.col("_after.t") - F.col("_before.t"))
+    for v in IMPUTED:
+        before, after = F.col(f"_before.{v}"), F.col(f"_after.{v}")
+        full = (
+            full.withColumn(f"{v}_before", before).withColumn(f"{v}_after", after)
+            .withColumn(f"{v}_between", before + (after - before) * share)
+            .withColumn(f"{v}_mean", mean_of_others(v, station))
+            .withColumn(f"{v}_hour_mean", F.coalesce(mean_of_others(v, same_hour), F.col(f"{v}_mean")))
+        )
+    return full.drop("_before", "_after")
+
+
+def impute_missing_slots(observed: DataFrame) -> DataFrame:
+    """Fill each station's slot grid from observed ``bikes``/``docks`` per
+    (stationcode, slot).
+
+    For each value, boosted trees learn how far it lies from the one between
+    its neighbours in time, from all observed slots with neighbours on both
+    sides, as every missing slot has. They minimise the absolute error, because
+    outages make single values jump. Without any slot to learn from, the value
+    between the neighbours is taken.
+    """
+    frame = materialise(slot_neighbourhood(observed), "slot-neighbourhood")
+    known = frame.where("bikes is not null and bikes_between is not null")
+    learn = not known.isEmpty()
+    for v in IMPUTED:
+        estimate = F.col(f"{v}_between")
+        if learn:
+            inputs = VectorAssembler(
+                inputCols=[f"{v}_{x}" for x in ("before", "after", "between", "mean", "hour_mean")],
+                outputCol="features", handleInvalid="keep",
+            )
+            trees = GBTRegressor(labelCol="_rest", lossType="absolute", maxIter=15, maxDepth=4, seed=7)
+            model = trees.fit(inputs.transform(known.withColumn("_rest", F.col(v) - estimate)))
+            frame = model.transform(inputs.transform(frame))
+            estimate = estimate + F.col("prediction")
+        frame = frame.withColumn(IMPUTED[v], F.coalesce(F.col(v), F.greatest(estimate, F.lit(0.0))))
+        frame = frame.drop("features", "prediction")
+    return frame.select(
+        "stationcode", F.col("slot").alias("slot_start"), *IMPUTED.values(), F.col("bikes").isNull().alias("imputed")
     )
 
 
