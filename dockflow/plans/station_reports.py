@@ -91,7 +91,7 @@ def extend_station_dimension(spark: SparkSession, stations_raw: DataFrame, table
     stations are rewritten, staged first and then swapped in by partition.
     """
     from dockflow.sinks.parquet import replace_partitions
-    from dockflow.sinks.tables import path_exists, staging_path
+    from dockflow.sinks.tables import path_exists, remove_staged, staging_path
 
     bucket = F.pmod(F.xxhash64("stationcode"), F.lit(DIMENSION_BUCKETS)).cast("int")
     pending = staging_path(table)
@@ -112,6 +112,7 @@ def extend_station_dimension(spark: SparkSession, stations_raw: DataFrame, table
     staged = staging_path(table)
     merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(staged)
     replace_partitions(spark.read.parquet(staged), table, ["_bucket"])
+    remove_staged(spark, pending, staged)
 
 
 def read_station_dimension(spark: SparkSession, table: str) -> DataFrame:
@@ -234,19 +235,34 @@ def coordinate_drift(spark: SparkSession, data_dir: str, limit_m: float = 50.0)
     )
 
 
+def _utc_hour(time: F.Column | str) -> F.Column:
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
 def as_of_station_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean snapshot with the station version valid at its poll time.
 
-    An equi-join on the code with the validity interval as a join condition:
-    a station has few versions, so each fact meets only a handful of
-    candidates, and the left join keeps facts no version covers.
+    Positions jitter, so a station can have a version per snapshot. Versions
+    are listed under every UTC hour they are valid in, and facts join on code
+    and hour: a fact meets only the versions of its own hour, however long the
+    history is. The left join keeps facts no version covers.
     """
     facts = clean_snapshots(spark, data_dir).select(*FACT_COLUMNS, "poll_ts")
-    versions = station_versions(read_stations_raw(spark, data_dir)).select(
-        F.col("stationcode").alias("v_code"), *VERSION_ATTRIBUTES, "valid_from", "valid_to"
+    facts = facts.withColumn("hour", _utc_hour("poll_ts"))
+    last_hour = read_availability_raw(spark, data_dir).select(F.max(_utc_hour(poll_time(F.col("timestamp"))))).scalar()
+    versions = (
+        station_versions(read_stations_raw(spark, data_dir))
+        .withColumn("_first", _utc_hour("valid_from"))
+        .withColumn("_last", F.coalesce(_utc_hour("valid_to"), last_hour))
+        .where(F.col("_first") <= F.col("_last"))
+        .select(
+            F.col("stationcode").alias("v_code"), *VERSION_ATTRIBUTES, "valid_from", "valid_to",
+            F.explode(F.sequence("_first", "_last")).alias("v_hour"),
+        )
     )
     cond = (
         (facts["stationcode"] == versions["v_code"])
+        & (facts["hour"] == versions["v_hour"])
         & (versions["valid_from"] <= facts["poll_ts"])
         & (versions["valid_to"].isNull() | (facts["poll_ts"] < versions["valid_to"]))
     )

@@ -1,3 +1,4 @@
+import glob
 import os
 
 import pytest
@@ -40,6 +41,7 @@ def test_merge_updates_instead_of_adding(spark, data):
     merged = spark.read.schema(history.HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
     assert merged.count() == rows.count()
     assert merged.where(F.col("num_bikes_available") == -7).count() == 5
+    assert not glob.glob(f"{path}.staged-*")
     history.merge_into_history(spark, rows, path)
     assert_same(
         spark.read.schema(history.HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS),
