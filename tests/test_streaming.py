@@ -1,5 +1,6 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,3 +68,55 @@ def test_feed_page_stream_equals_batch_ingest(spark, data):
     want, _ = ref.ingest(ref.load_pages(f"{data}/feed_pages.parquet"), "availability")
     got = feed_streams.stream_feed_pages(spark, data).collect()
     assert bag(got) == bag(want)
+
+
+def test_outage_alerts_equal_batch_computation_without_later_polls(spark, data_root):
+    for part in ("sf0.001", "sf0.01"):
+        data = os.path.join(data_root, part)
+        assert_same(st.stream_outage_alerts(spark, data), duck(data), st.STREAM_OUTAGE_ALERTS_SQL)
+
+
+def land_polls(spark, folder, number, polls):
+    """Land a file of made-up polls: station, time on 1 May and whether it rents."""
+    rows = [(code, code, 1, 1, 1, 0, True, rents, True, None, None, None, None, 2, f"2025-05-01T{at}:00")
+            for code, at, rents in polls]
+    folder.mkdir(exist_ok=True)
+    pq.write_table(spark.createDataFrame(rows, AVAILABILITY_RAW).toArrow(), folder / f"availability_raw_{number}.parquet")
+
+
+def test_late_polls_correct_open_outage_alerts(spark, tmp_path):
+    base, landed = work_path(spark, "alerts"), tmp_path / "landed"
+
+    def alerts():
+        b.run(st.stream_outage_alerts_job(spark, str(landed), f"{base}/alerts", f"{base}/cp"))
+        return {(r.stationcode, f"{r.first_poll:%H:%M}", f"{r.last_poll:%H:%M}", r.n_polls)
+                for r in st.read_alerts(spark, f"{base}/alerts").collect()}
+
+    off = lambda code, *times: [(code, t, False) for t in times]
+    land_polls(spark, landed, 1, [
+        *off("split", "10:00", "10:20", "11:00", "11:20"), *off("earlier", "10:20", "10:40", "11:00"),
+        *off("short", "10:00", "10:20"), ("over", "11:00", True), *off("over", "10:00", "10:20", "10:40"),
+    ])
+    assert alerts() == {("split", "10:00", "11:20", 4), ("earlier", "10:20", "11:00", 3), ("over", "10:00", "10:40", 3)}
+    land_polls(spark, landed, 2, [("split", "10:40", True), *off("earlier", "10:00"), *off("short", "11:20")])
+    assert alerts() == {("earlier", "10:00", "11:00", 4), ("short", "10:00", "11:20", 3), ("over", "10:00", "10:40", 3)}
+
+
+def test_restart_with_a_new_file_of_old_rows_adds_none(spark, tmp_path):
+    base, landed = work_path(spark, "again"), tmp_path / "landed"
+    polls = [("a", "10:00", True), ("b", "10:00", False), ("a", "10:20", True)]
+    counts = []
+    for number, more in enumerate([polls, polls[:2], [*polls[1:], ("b", "10:20", True)]]):
+        land_polls(spark, landed, number, more)
+        b.run(b.stream_clean_dedup_job(spark, str(landed), f"{base}/sink", f"{base}/cp"))
+        counts.append(spark.read.parquet(f"{base}/sink").count())
+    assert counts == [3, 3, 4]
+
+
+def test_polls_older_than_the_delay_reach_the_quarantine(spark, tmp_path):
+    base, landed = work_path(spark, "old"), tmp_path / "landed"
+    for number, polls in enumerate([[("a", "20:00", True)], [("a", "19:30", True), ("a", "10:00", True)]]):
+        land_polls(spark, landed, number, polls)
+        b.run(st.stream_late_poll_quarantine_job(spark, str(landed), base, delay_hours=1))
+    assert [r.timestamp for r in spark.read.parquet(f"{base}/quarantine").collect()] == ["2025-05-01T10:00:00"]
+    assert spark.read.parquet(f"{base}/on_time").count() == 2
