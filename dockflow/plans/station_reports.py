@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.geo import haversine_m
 from dockflow.functions.keys import normalize_key
-from dockflow.functions.timecols import poll_time
+from dockflow.functions.timecols import poll_time, utc_date
 from dockflow.operators.dedup import keep_greatest
 from dockflow.plans.inputs import clean_snapshots, clean_station_table
 from dockflow.plans.oracle_sql import CLEAN_AVAILABILITY_CTE as _AV
 from dockflow.plans.oracle_sql import CLEAN_STATIONS_CTE as _ST
 from dockflow.plans.oracle_sql import poll_ts_sql as _poll
 from dockflow.schemas import FACT_COLUMNS, STATION_COLUMNS
+from dockflow.sinks.tables import merge_keep_greatest
 from dockflow.sources.tables import read_availability_raw, read_stations_raw
 
 VERSION_ATTRIBUTES = ["name", "capacity", "lat", "lon", "station_opening_hours"]
@@ -47,12 +48,11 @@ def _same(a: str, prefix: str = "prev_") -> F.Column:
 def station_versions(stations_raw: DataFrame) -> DataFrame:
     """Slowly changing dimension (type 2): one row per maximal run of
     snapshots in which a station's details stayed the same."""
-    return versions_from_snapshots(catalogue_snapshots(stations_raw)).drop("last_seen")
+    return versions_from_snapshots(catalogue_snapshots(stations_raw))
 
 
 def versions_from_snapshots(snaps: DataFrame) -> DataFrame:
-    """Versions from one row per station and ``snapshot_ts``, with each
-    version's ``last_seen`` snapshot time kept for later merges."""
+    """Versions from one row per station and ``snapshot_ts``."""
     w = Window.partitionBy("stationcode").orderBy("snapshot_ts")
     for a in VERSION_ATTRIBUTES:
         snaps = snaps.withColumn(f"prev_{a}", F.lag(a).over(w))
@@ -64,59 +64,34 @@ def versions_from_snapshots(snaps: DataFrame) -> DataFrame:
     )
     versions = runs.groupBy("stationcode", "_run").agg(
         F.min(F.struct("snapshot_ts", *VERSION_ATTRIBUTES)).alias("_first"),
-        F.max("snapshot_ts").alias("last_seen"),
     )
     vw = Window.partitionBy("stationcode").orderBy("valid_from")
     return (
         versions.select(
             "stationcode", *[F.col(f"_first.{a}").alias(a) for a in VERSION_ATTRIBUTES],
-            F.col("_first.snapshot_ts").alias("valid_from"), "last_seen",
+            F.col("_first.snapshot_ts").alias("valid_from"),
         )
         .withColumn("valid_to", F.lead("valid_from").over(vw))
         .withColumn("is_current", F.col("valid_to").isNull())
-        .select("stationcode", *VERSION_ATTRIBUTES, "valid_from", "valid_to", "is_current", "last_seen")
+        .select("stationcode", *VERSION_ATTRIBUTES, "valid_from", "valid_to", "is_current")
     )
 
 
-DIMENSION_BUCKETS = 16
-
-
 def extend_station_dimension(spark: SparkSession, stations_raw: DataFrame, table: str) -> None:
-    """Merge new catalogue snapshots into the station version table.
+    """Merge new catalogue snapshots into the station dimension.
 
-    Each stored version stands for snapshots at its ``valid_from`` and
-    ``last_seen`` with its details; replaying those two pseudo-snapshots with
-    the new ones rebuilds the touched stations' versions exactly, even for
-    snapshots that land out of order. Only the hash buckets of touched
-    stations are rewritten, staged first and then swapped in by partition.
+    The table holds one row per station and snapshot, by day, so that snapshots
+    may land in any order: versions follow from all of them on reading. Only the
+    days of the new snapshots are rewritten.
     """
-    from dockflow.sinks.parquet import replace_partitions
-    from dockflow.sinks.tables import path_exists, remove_staged, staging_path
-
-    bucket = F.pmod(F.xxhash64("stationcode"), F.lit(DIMENSION_BUCKETS)).cast("int")
-    pending = staging_path(table)
-    catalogue_snapshots(stations_raw).withColumn("_bucket", bucket).write.parquet(pending)
-    new = spark.read.parquet(pending)
-    cols = ["stationcode", *VERSION_ATTRIBUTES, "snapshot_ts"]
-    rows = new.select(*cols)
-    keep = None
-    if path_exists(spark, table):
-        current = spark.read.parquet(table).join(new.select("_bucket").distinct(), "_bucket", "left_semi")
-        touched = new.select("stationcode").distinct()
-        mine = current.join(touched, "stationcode", "left_semi")
-        keep = current.join(touched, "stationcode", "left_anti").drop("_bucket")
-        pseudo = mine.select(*VERSION_ATTRIBUTES, "stationcode", F.explode(F.array("valid_from", "last_seen")).alias("snapshot_ts"))
-        rows = rows.unionByName(pseudo.select(*cols)).dropDuplicates(["stationcode", "snapshot_ts"])
-    rebuilt = versions_from_snapshots(rows)
-    merged = rebuilt if keep is None else keep.unionByName(rebuilt)
-    staged = staging_path(table)
-    merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(staged)
-    replace_partitions(spark.read.parquet(staged), table, ["_bucket"])
-    remove_staged(spark, pending, staged)
+    merge_keep_greatest(
+        spark, catalogue_snapshots(stations_raw), table, ["stationcode", "snapshot_ts"], [], part=utc_date(F.col("snapshot_ts"))
+    )
 
 
 def read_station_dimension(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("stationcode", *VERSION_ATTRIBUTES, "valid_from", "valid_to", "is_current")
+    """Versions of every station by all snapshots merged so far."""
+    return versions_from_snapshots(spark.read.parquet(table).drop("_bucket"))
 
 
 def station_history_scd2(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

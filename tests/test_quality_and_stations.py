@@ -63,3 +63,21 @@ def test_dimension_extended_in_two_loads_equals_one_load(spark, request, data):
     s.extend_station_dimension(spark, raw.where(F.unix_seconds(t) > cut), table)
     s.extend_station_dimension(spark, raw.where(~(F.unix_seconds(t) > cut) | t.isNull()), table)
     assert_same(s.read_station_dimension(spark, table), duck(path), s.STATION_HISTORY_SCD2_SQL)
+
+
+def test_late_snapshot_inside_a_version_splits_it_as_in_one_load(spark):
+    from dockflow.schemas import STATIONS_RAW
+    from dockflow.session import work_path
+
+    def snapshots(*rows):
+        fields = {"stationcode": "s", "capacity": 10, "lat": 48.8, "lon": 2.3}
+        values = [{**fields, "name": name, "timestamp": f"2025-05-01T{at}:00:00"} for at, name in rows]
+        return spark.createDataFrame([tuple(v.get(f.name) for f in STATIONS_RAW.fields) for v in values], STATIONS_RAW)
+
+    rows = [("01", "old"), ("04", "old"), ("08", "old"), ("03", "new"), ("03", "newer")]
+    table = work_path(spark, "late-dim")
+    s.extend_station_dimension(spark, snapshots(*rows[:4]), table)
+    s.extend_station_dimension(spark, snapshots(*rows[4:]), table)
+    got = [(r.valid_from.hour, r.name) for r in s.read_station_dimension(spark, table).orderBy("valid_from").collect()]
+    once = s.station_versions(snapshots(*rows)).orderBy("valid_from").collect()
+    assert got == [(r.valid_from.hour, r.name) for r in once] == [(1, "old"), (3, "newer"), (4, "old")]
