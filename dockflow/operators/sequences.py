@@ -16,6 +16,8 @@ of a plan, and every retried task, agrees on them.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,7 +123,7 @@ SMOOTHING_BLOCK = 512
 
 def exponential_smoothing(df: DataFrame, value: str, alpha: float, out: str = "smoothed", key: str = KEY,
                           ts: str = "poll_ts", tie: str = "timestamp", block: int = SMOOTHING_BLOCK) -> DataFrame:
-    """s_1 = b_1, s_i = alpha * b_i + (1 - alpha) * s_(i-1) along each station.
+    """s_1 = b_1, s_i = alpha * b_i + (1 - alpha) * s_(i-1) along each station, for 0 < alpha < 1.
 
     The recurrence is linear, so it splits into blocks of consecutive rows:
     inside a block (at most ``block`` rows of one station-hour segment) the
@@ -132,6 +134,9 @@ def exponential_smoothing(df: DataFrame, value: str, alpha: float, out: str = "s
     carries follow from one summary row per block:
     carry_k = last_(k-1) + d^len_(k-1) * carry_(k-1), the first carry being
     the station's first value. Everything stays in the JVM.
+
+    A carry is taken from as many blocks before as it takes for all that came
+    earlier to weigh under 2^-80, which a double of bikes cannot show.
     """
     decay = 1.0 - alpha
     seg = segment(df, key, ts, tie)
@@ -147,12 +152,13 @@ def exponential_smoothing(df: DataFrame, value: str, alpha: float, out: str = "s
         F.min(F.struct(F.col(ts), F.col(tie), F.col(value).cast("double").alias("v"))).alias("_start"),
     )
     blocks = Window.partitionBy(key).orderBy("_seg", "_blk")
+    reach = math.ceil(-80 / math.log2(decay))
     history = F.collect_list(F.struct(F.col("_end._i").alias("n"), F.col("_end._local").alias("last"))).over(
-        blocks.rowsBetween(Window.unboundedPreceding, -1)
+        blocks.rowsBetween(-reach, -1)
     )
     carries = summary.select(
         "_seg", "_blk", key,
-        F.aggregate(history, F.first(F.col("_start.v")).over(blocks),
+        F.aggregate(history, F.first(F.col("_start.v")).over(blocks.rowsBetween(-reach, 0)),
                     lambda c, x: x["last"] + F.pow(d, x["n"]) * c).alias("_carry"),
     )
     return (

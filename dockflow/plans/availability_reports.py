@@ -333,14 +333,25 @@ def _lag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per station: how far the last report lags the poll, in minutes."""
-    return _lag_rows(spark, data_dir).groupBy("stationcode").agg(
-        F.count(F.lit(1)).alias("n"),
+    """Per station: how far the last report lags the poll, in minutes.
+
+    Rows are first counted by station and lag. The median is the mean of the two
+    lags at which the running count reaches the middle rows.
+    """
+    counts = _lag_rows(spark, data_dir).groupBy("stationcode", "lag").agg(F.count(F.lit(1)).alias("_k"))
+    totals = counts.groupBy("stationcode").agg(
+        F.sum("_k").alias("n"),
         F.min("lag").alias("lag_min"),
         F.max("lag").alias("lag_max"),
-        F.avg("lag").alias("lag_avg"),
-        F.percentile(F.col("lag"), F.lit(0.5)).alias("lag_median"),
+        (F.sum(F.col("lag") * F.col("_k")) / F.sum("_k")).alias("lag_avg"),
+    )
+    upward = Window.partitionBy("stationcode").orderBy("lag").rowsBetween(Window.unboundedPreceding, 0)
+    running = counts.select("stationcode", "lag", F.sum("_k").over(upward).alias("_upto"))
+    at = lambda row: F.min(F.when(F.col("_upto") >= row, F.col("lag")))
+    medians = running.join(totals.select("stationcode", "n"), "stationcode").groupBy("stationcode").agg(
+        ((at(F.ceil(F.col("n") / 2)) + at(F.floor(F.col("n") / 2) + 1)) / 2).alias("lag_median")
     )
+    return totals.join(medians, "stationcode")
 
 
 def stale_stations(spark: SparkSession, data_dir: str, limit_minutes: float = 60.0) -> DataFrame:
