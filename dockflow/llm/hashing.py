@@ -103,11 +103,12 @@ def shingles(words: Words, size: int, whole_if_short: bool = True) -> tuple[np.n
     counts = np.diff(words.bounds)
     owner = np.repeat(np.arange(len(counts)), counts)
     n = len(words.hashes)
-    total = np.zeros(max(0, n - size + 1), np.uint64)
-    for k in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + words.hashes[k : n - size + 1 + k]
-    keep = owner[: n - size + 1] == owner[size - 1 :] if n >= size else np.zeros(0, bool)
-    found, owners = mix(total[keep]), owner[: len(total)][keep]
+    runs = max(0, n - size + 1)
+    total = np.zeros(runs, np.uint64)
+    for k in range(size if runs else 0):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words.hashes[k : runs + k]
+    keep = owner[:runs] == owner[size - 1 :][:runs]
+    found, owners = mix(total[keep]), owner[:runs][keep]
     if whole_if_short:
         short = np.flatnonzero((counts > 0) & (counts < size))
         if len(short):

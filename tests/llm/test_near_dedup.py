@@ -59,6 +59,12 @@ def test_repeated_and_null_ids_and_clashing_columns(spark):
     assert got == sorted([(5, 2, 5, True), (5, 2, 5, True), (None, 2, 5, False), (None, 1, None, True), (7, 2, 5, False)], key=repr)
 
 
+@pytest.mark.parametrize("n", range(1, 7))
+def test_lone_short_text_is_its_own_group(spark, n):
+    docs = spark.createDataFrame([(4, " ".join("abcdef"[:n]))], "doc_id long, text string")
+    assert [tuple(r) for r in near_duplicates(docs, words=5).collect()] == [(4, max(1, n - 4), 4, True)]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
