@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from dockflow.llm.batches import map_batches
 from dockflow.llm.hashing import word_batches
+from dockflow.session import materialise
 
 #: Measures of a line: shares of kinds of characters and words, and its length.
 _UPPER, _DIGIT, _SIGN, _STOP, _OTHER = (np.zeros(256, bool) for _ in range(5))
@@ -141,6 +142,16 @@ def fit(lines: Lines, labels: np.ndarray, rounds: int = 300, rate: float = 0.05,
     return field
 
 
+def _lines_each(sizes: list[tuple[int, int]], max_lines: int) -> int:
+    """Most lines that every text may give for ``max_lines`` in all; ``sizes`` has lines and how many texts have them."""
+    left, texts = max_lines, sum(n for _, n in sizes)
+    for lines, n in sorted(sizes):
+        if lines * texts > left:
+            return max(1, left // texts)
+        left, texts = left - lines * n, texts - n
+    return max_lines
+
+
 def train(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
     max_docs: int = 3000, max_lines: int = 200_000,
@@ -149,36 +160,41 @@ def train(
 
     At most ``max_docs`` documents are used: those that come first by a hash of
     their id, so the sample is the same in every run. Only line measures reach
-    the driver, of ``max_lines`` lines at most; scoring has no such bounds. Null
-    labels and ids are left out, and the least of several labels counts. Without
-    labels the field scores everything 0.5.
+    the driver, of ``max_lines`` lines at most: if the sample has more, its longest
+    texts give only their first lines, all as many, and the others stay whole.
+    Scoring has no such bounds. Null labels and ids are left out, and the least of
+    several labels counts. Without labels the field scores everything 0.5.
     """
     known = (
         labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("_id")).agg(F.min(label_col).cast("int").alias("_label"))
     )
     sample = F.broadcast(known.orderBy(F.xxhash64("_id"), "_id").limit(max_docs))
-    texts = docs.join(sample, F.col(id_col) == F.col("_id")).select("_label", F.col(text_col).cast("string").alias("_text"))
-    schema = "label int, measures array<array<double>>, lengths array<double>"
+    text = F.col(text_col).cast("string")
+    texts = docs.join(sample, F.col(id_col) == F.col("_id")).select(
+        F.xxhash64("_id").alias("_place"), F.xxhash64(text).alias("_key"), "_label", text.alias("_text")
+    )
+    schema = "place long, key long, label int, measures array<array<double>>, lengths array<double>"
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for lines in line_measures(batch.column(1)):
-                rows = [
-                    (lines.measures[a:b].tolist(), lines.lengths[a:b].tolist())
-                    for a, b in zip(lines.bounds[:-1], lines.bounds[1:])
-                ]
+            *others, text = batch.columns
+            for lines in line_measures(text):
+                ends = np.minimum(lines.bounds[1:], lines.bounds[:-1] + max_lines)
+                rows = [(lines.measures[a:b].tolist(), lines.lengths[a:b].tolist()) for a, b in zip(lines.bounds[:-1], ends)]
                 made = [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.list_(pa.list_(pa.float64())), pa.list_(pa.float64())))]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(rows)), *made], names=["label", "measures", "lengths"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.slice(at, len(rows)) for c in others), *made], names=["place", "key", "label", "measures", "lengths"]
+                )
                 at += len(rows)
 
-    rows, n = [], 0
-    for row in map_batches(texts, measure, schema).toLocalIterator():
-        n += len(row.lengths)
-        if n > max_lines:
-            break
-        rows.append(row)
+    measured = materialise(map_batches(texts, measure, schema), "line-measures")
+    sizes = measured.groupBy(F.size("lengths").alias("lines")).agg(F.count("*").alias("texts")).collect()
+    most = _lines_each([(r.lines, r.texts) for r in sizes], max_lines)
+    first = [F.slice(c, 1, most).alias(c) for c in ("measures", "lengths")]
+    # The limit only matters if there are more texts than lines to take, because ids repeat.
+    rows = measured.select("place", "key", "label", *first).orderBy("place", "key").limit(max_lines).collect()
     if not rows:
         return LineField(np.zeros(3 * N_MEASURES + 1), np.zeros((2, 2)))
     bounds = np.cumsum([0, *(len(r.lengths) for r in rows)])

@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from dockflow.llm.line_quality import LineField, N_MEASURES, fit, line_measures, score_documents, train
+from dockflow.llm.line_quality import LineField, N_MEASURES, _lines_each, fit, line_measures, score_documents, train
 
 
 def prose(rng, bad):
@@ -49,6 +49,26 @@ def test_unseen_documents_are_told_apart(spark):
     assert np.mean([(got[i] >= 0.3) == (not bad[i]) for i in range(200, 400)]) > 0.97
 
 
+def test_long_documents_do_not_end_the_sample(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, i % 2) + ("\n" + prose(rng, i % 2)) * (300 if i < 2 else 0)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)], "doc_id long, quality int")
+    for known in (labels, labels.where("doc_id < 2")):  # all labels, and those of documents over the bound alone
+        field = train(docs, known, max_lines=400)
+        got = {r.doc_id: r.score for r in score_documents(docs, field).collect()}
+        assert np.mean([(got[i] >= 0.5) == (i % 2 == 0) for i in range(60)]) > 0.9
+        again = train(docs.repartition(7), known, max_lines=400)
+        assert (again.weights == field.weights).all()
+
+
+def test_lines_are_shared_out_up_to_the_bound():
+    assert _lines_each([(3, 2), (50, 1), (900, 2)], 2000) == 2000
+    assert _lines_each([(3, 2), (50, 1), (900, 2)], 1000) == 472
+    assert _lines_each([(900, 2), (50, 1), (3, 2)], 100) == 31
+    assert _lines_each([(7, 30)], 20) == 1 and _lines_each([], 20) == 20
+
+
 def test_odd_texts_get_a_score(spark):
     rows = [(1, None), (2, ""), (3, " \n\n\t"), (4, "x" * 300_000), (5, "a\n" * 5000), (None, "é\nb")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
