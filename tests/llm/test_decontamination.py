@@ -8,6 +8,12 @@ def shingle_set(text, n=5):
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
 
 
+def item_shingles(text):
+    """Runs of five words, or the whole text if it has fewer."""
+    n = min(5, len((text or "").split()))
+    return n, shingle_set(text, n) if n else set()
+
+
 def test_pairs_equal_all_pairs_comparison(spark):
     rng = random.Random(3)
     word = lambda: f"w{rng.randrange(3000)}"
@@ -30,8 +36,8 @@ def test_pairs_equal_all_pairs_comparison(spark):
     want = {}
     for d, text, _ in docs:
         for i, item in items:
-            q = shingle_set(item)
-            if q and 100 * (n := len(q & shingle_set(text))) >= 80 * len(q):
+            size, q = item_shingles(item)
+            if q and 100 * (n := len(q & shingle_set(text, size))) >= 80 * len(q):
                 want[d, i] = max(want.get((d, i), (0, 0)), (n, len(q)))
     rows = got.collect()
     assert {(r[0], r[1]): (r[2], r[3]) for r in rows} == want and len(rows) == len(want) > 60
@@ -40,6 +46,15 @@ def test_pairs_equal_all_pairs_comparison(spark):
     assert sorted(map(repr, clean)) == sorted(repr(r) for r in frame.collect() if r.doc_id not in hit)
 
 
+def test_short_items_are_found_as_whole_word_sequences(spark):
+    items = [(1, "Who wrote Faust?"), (2, "tab"), (3, "one two three four"), (4, " "), (5, "a b c d e f")]
+    docs = [(1, "q: who  wrote\tfaust? goethe"), (2, "who wrote the faust?"), (3, "Tab"), (4, "one two three five four"), (5, "zero one two three four"), (6, "table")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = contained_items(frame, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1, 1), (3, 2, 1, 1), (5, 3, 1, 1)]
+    assert {r.doc_id for r in remove_contaminated(frame, got).collect()} == {2, 4, 6}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
