@@ -12,6 +12,14 @@ def test_any_ids_come_back(ids, block):
     assert decode(encode(np.array(ids, np.int64), block)).tolist() == ids
 
 
+def test_frequent_ids_are_short_in_any_order():
+    rng = np.random.default_rng(3)
+    ids = rng.permutation(49_000)[rng.geometric(0.05, 40_000)]  # 5.8 bits each, and no id tells the next
+    data = encode(ids)
+    assert (decode(data) == ids).all()
+    assert len(data) < 1.1 * len(ids)
+
+
 def test_learns_what_repeats_and_finds_damage():
     rng = np.random.default_rng(0)
     words = [rng.integers(0, 49_000, 4) for _ in range(40)]
