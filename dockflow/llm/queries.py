@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm import (
-    byte_bpe, decontamination, line_dedup, line_quality, near_dedup, sharding, text_outliers, token_files,
-    url_rules,
+    byte_bpe, decontamination, lexical_search, line_dedup, line_quality, near_dedup, sharding, text_outliers,
+    token_files, url_rules, web_archives,
 )
 from dockflow.session import work_path
 from dockflow.sources.tables import table_path
@@ -120,3 +120,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     mined = url_rules.mine_rules(pages.join(labels, F.col("page_id") == F.col("doc_id")).select("url", "bad"))
     return url_rules.judge_urls(pages, mined, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages, written to web archives and read back: size, digest and what a copy refers to."""
+    folder = work_path(spark, "web-archives")
+    web_archives.write_archives(_table(spark, data_dir, "pages"), folder)
+    number = lambda c: F.regexp_extract(c, ":([^:]*)$", 1).try_cast("long")
+    return web_archives.read_archives(spark, folder, payloads=False).where("gap is null").select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    folder = work_path(spark, "search-index")
+    lexical_search.build_index(_table(spark, data_dir, "documents"), folder)
+    return lexical_search.search(spark, folder, _table(spark, data_dir, "benchmark"))
