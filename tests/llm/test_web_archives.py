@@ -58,8 +58,8 @@ def test_records_beside_deliberate_damage_are_recovered(compressed):
     assert [f.headers["warc-record-id"] for _, _, f in web_archives.salvage(whole)] == [f"<urn:record:{i}>" for i in range(30)]
     for _ in range(100):
         kind, hit = rng.choice(["flip", "cut", "insert"]), rng.randrange(30)
-        # No digest covers the header of a record that isn't compressed.
-        head = 20 if compressed or kind != "flip" else parts[hit].index(b"\r\n\r\n")
+        # No digest covers the header of a record that is not compressed.
+        head = 20 if compressed or kind == "cut" else parts[hit].index(b"\r\n\r\n")
         at = rng.randrange(starts[hit] + head, starts[hit + 1] - 8)
         if kind == "flip":
             data, shift = whole[:at] + bytes([whole[at] ^ 0x15]) + whole[at + 1 :], 0
