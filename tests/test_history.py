@@ -8,6 +8,7 @@ import sequential_scan as ref
 from dockflow.plans import cycle, history
 from dockflow.schemas import HISTORY_COLUMNS
 from dockflow.session import work_path
+from dockflow.sinks.versions import VersionedTable
 from support import assert_same, duck
 
 
@@ -66,11 +67,23 @@ def test_full_refresh_cycle_loads_every_good_cycle_once(spark, data):
 
 
 def test_compactions_keep_rows(spark, data):
-    path = work_path(spark, "compact")
-    rows = history.backfill_frame(spark, data)
-    rows.repartition(17, "batch_stamp").write.parquet(path)
-    schema = history._history_schema(False).add("batch_stamp", "string")
-    backup = history.compact_small_files(spark, path, schema)
-    assert backup is not None
-    got = spark.read.schema(schema).parquet(path).select(*HISTORY_COLUMNS)
-    assert_same(got, duck(data), history.BACKFILL_HISTORY_SQL)
+    table = VersionedTable(spark, work_path(spark, "compact"), history.HISTORY_ROW_SCHEMA)
+    table.append(history.backfill_frame(spark, data).repartition(17, "batch_stamp"))
+    assert history.compact_small_files(table) == 2
+    for version in (1, 2):
+        assert_same(table.read(version), duck(data), history.BACKFILL_HISTORY_SQL)
+
+
+def test_versions_stay_as_they_were_made(spark, data):
+    got = history.history_versions(spark, data).orderBy("version").collect()
+    days = duck(data).execute(
+        "SELECT CAST(aggregation_timestamp AS DATE) AS day, count(*), count(DISTINCT (stationcode, batch_stamp)), "
+        f"sum(num_bikes_available) FROM ({history.BACKFILL_HISTORY_SQL}) GROUP BY day ORDER BY day NULLS FIRST"
+    ).fetchall()
+    want, total = [], (0, 0, 0)
+    for day, *figures in days:
+        total = tuple(a + b for a, b in zip(total, figures))
+        want.append(("load", day, *total, False))
+    doubled = (total[0] + days[0][1], total[1], total[2] + days[0][3])
+    want += [("reload", days[0][0], *doubled, False), ("restore", None, *total, True)]
+    assert [tuple(r) for r in got] == [(i, *w) for i, w in enumerate(want, 1)]
