@@ -118,24 +118,6 @@ def valid_distinct_rows(raw: DataFrame, delay: str) -> DataFrame:
     )
 
 
-def network_totals_stream(raw: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Per poll totals, each poll emitted once when the watermark passes it.
-
-    Distinct stations are counted as the size of a set, the exact distinct
-    count that streaming aggregation supports; a poll's set is bounded by the
-    stations of one shard.
-    """
-    rows = valid_distinct_rows(raw, delay)
-    return rows.groupBy("timestamp", "poll_ts").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.size(F.collect_set("code")).cast("long").alias("n_stations"),
-        F.sum("num_bikes_available").alias("bikes_total"),
-        F.sum("mechanical").alias("mechanical_total"),
-        F.sum("ebike").alias("ebike_total"),
-        F.sum("num_docks_available").alias("docks_total"),
-    )
-
-
 def district_hourly_stream(raw: DataFrame, delay: str = "12 hours") -> DataFrame:
     """Hourly tumbling windows of poll time per district, emitted once final."""
     rows = valid_distinct_rows(raw, delay)
@@ -156,13 +138,8 @@ def district_hourly_stream(raw: DataFrame, delay: str = "12 hours") -> DataFrame
     )
 
 
-def stream_network_totals_job(spark, folder, sink, checkpoint, trigger=None) -> StreamingQuery:
-    raw = read_landed_stream(spark, folder, AVAILABILITY_GLOB, AVAILABILITY_RAW)
-    return _start(network_totals_stream(raw), sink, checkpoint, trigger=trigger)
-
-
-def stream_district_hourly_job(spark, folder, sink, checkpoint, trigger=None) -> StreamingQuery:
-    raw = read_landed_stream(spark, folder, AVAILABILITY_GLOB, AVAILABILITY_RAW)
+def stream_district_hourly_job(spark, folder, sink, checkpoint, trigger=None, glob=AVAILABILITY_GLOB) -> StreamingQuery:
+    raw = read_landed_stream(spark, folder, glob, AVAILABILITY_RAW)
     return _start(district_hourly_stream(raw), sink, checkpoint, trigger=trigger)
 
 
