@@ -69,8 +69,9 @@ def contained_items(
 
 def remove_contaminated(docs: DataFrame, found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the documents that contain a test item."""
-    ids = small_or_shuffled(found.select(F.col(id_col).alias("_found")).distinct(), "contaminated")
-    return docs.join(ids, F.col(id_col).eqNullSafe(F.col("_found")), "left_anti")
+    spare = max(docs.columns, key=len) + "_"  # longer than every other name
+    ids = small_or_shuffled(found.select(F.col(id_col).alias(spare)).distinct(), "contaminated")
+    return docs.join(ids, F.col(id_col).eqNullSafe(F.col(spare)), "left_anti")
 
 
 def _words() -> Column:

@@ -144,7 +144,14 @@ def judge_texts(
     same first value, and if these are few too, with all small ones. Other
     columns and all rows stay, and null texts fail.
     """
-    counted = text_statistics(docs.withColumns({f"_by{i}": F.col(c) for i, c in enumerate(by)}), text_col)
+    added = ("base_failed", "distance", "kept", *STATISTICS)
+    given = [c for c in docs.columns if c not in (text_col, *added)]
+    # Columns of the caller are packed, so that no name of theirs meets one used here.
+    packed = docs.select(
+        F.struct(*given).alias("given") if given else F.lit(None).alias("given"), F.col(text_col).alias("text"),
+        *(F.col(c).alias(f"_by{i}") for i, c in enumerate(by)),
+    )
+    counted = text_statistics(packed, "text")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed).withColumn("_vector", F.array(*statistics_vector()))
     exact = F.to_json(F.struct(*[f"_by{i}" for i in range(len(by))]))
@@ -152,9 +159,8 @@ def judge_texts(
     groups = _groups(counted.where("not base_failed"), min_group)
     vectors = counted.where("not base_failed").select("_exact", "_vector").join(groups, "_exact").select("_group", "_vector")
     estimates = groups.join(robust_estimates(vectors), "_group").drop("_group")
-    own = [c for c in counted.columns if not c.startswith("_")]
     return counted.join(estimates, "_exact", "left").select(
-        *own, F.when(~F.col("base_failed"), F.sqrt(_squared_distance())).alias("distance")
+        *(F.col("given")[c].alias(c) for c in given), *STATISTICS, "base_failed", F.when(~F.col("base_failed"), F.sqrt(_squared_distance())).alias("distance")
     ).withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= cutoff))
 
 

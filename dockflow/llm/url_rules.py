@@ -13,6 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm.sizes import small_or_shuffled
 from dockflow.session import materialise
 
 BAD = "bad"
@@ -61,13 +62,26 @@ def mine_rules(
     pages and ``min_pages`` bad ones, so that a few chance hits make no rule.
     Returns ``tokens``, ``confidence``, ``support`` and ``rarest``, the token to
     look a rule up by. Without labels there are no rules.
+
+    Tokens that stand on exactly the same pages, as the segments of a shared path
+    do, are mined as one and come back together: their combinations with each other
+    say nothing new, and their number doubles with each token.
     """
     pages = labelled.where(F.col(url_col).isNotNull() & F.col(bad_col).isNotNull()).select(
         url_tokens(F.col(url_col)).alias("tokens"), F.col(bad_col).cast("boolean").alias("bad")
     )
     pages = materialise(pages.where(F.size("tokens") > 0), "url-tokens")
-    baskets = pages.select(
-        F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items")
+    # The sum of the hashes of its pages' token sets tells which pages a token stands on.
+    on_pages = F.sum(F.xxhash64("tokens", "bad").cast("decimal(38,0)")).alias("on_pages")
+    counts = pages.select("tokens", "bad", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("pages"), on_pages)
+    together = counts.groupBy("pages", "on_pages").agg(F.sort_array(F.collect_set("token")).alias("together"))
+    together = materialise(together.select(F.col("together")[0].alias("first"), "together", "pages"), "url-token-groups")
+    firsts = together.select(F.explode("together").alias("token"), "first")
+    numbered = pages.withColumn("page", F.monotonically_increasing_id())
+    baskets = (
+        numbered.select("page", "bad", F.explode("tokens").alias("token")).join(firsts, "token")
+        .groupBy("page").agg(F.collect_set("first").alias("items"), F.max("bad").alias("bad"))
+        .select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items"))
     )
     n = pages.count()
     schema = "tokens array<string>, confidence double, support double, rarest string"
@@ -77,12 +91,12 @@ def mine_rules(
     rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(
         F.col("antecedent").alias("tokens"), "confidence", "support"
     )
-    counts = pages.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("pages"))
-    rarest = (
-        rules.select("tokens", F.explode("tokens").alias("token")).join(counts, "token")
-        .groupBy("tokens").agg(F.min(F.struct("pages", "token"))["token"].alias("rarest"))
+    whole = (
+        rules.select("tokens", "confidence", "support", F.explode("tokens").alias("first")).join(together, "first")
+        .groupBy("tokens", "confidence", "support")
+        .agg(F.sort_array(F.flatten(F.collect_list("together"))).alias("all"), F.min(F.struct("pages", "first"))["first"].alias("rarest"))
     )
-    return materialise(rules.join(rarest, "tokens"), "url-rules")
+    return materialise(whole.select(F.col("all").alias("tokens"), "confidence", "support", "rarest"), "url-rules")
 
 
 def judge_urls(
@@ -98,12 +112,13 @@ def judge_urls(
     """
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     spare = max(pages.columns, key=len) + "_"  # longer than every other name
+    is_blocked = spare + "_"
     tokens = F.array_sort(url_tokens(F.col(url_col)))
     seen = pages.select(tokens.alias("seen")).where(F.size("seen") > 0).distinct()
     blocked = (
         seen.select("seen", F.explode("seen").alias("rarest")).join(mined.select("tokens", "rarest"), "rarest")
         .where(F.size(F.array_except("tokens", "seen")) == 0)
-        .select(F.col("seen").alias(spare)).distinct().withColumn("_blocked", F.lit(True))
+        .select(F.col("seen").alias(spare)).distinct().withColumn(is_blocked, F.lit(True))
     )
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     rule = verdict = F.lit(None).cast("string")
@@ -111,7 +126,7 @@ def judge_urls(
         fits = ((host == name) | host.endswith("." + name)) & path.startswith(start)
         rule, verdict = F.when(fits, name + start).otherwise(rule), F.when(fits, decision).otherwise(verdict)
     judged = pages.select(*own, host.alias("host"), path.alias("path"), rule.alias("rule"), verdict.alias("verdict"), tokens.alias(spare))
-    return judged.join(blocked, spare, "left").select(
+    return judged.join(small_or_shuffled(blocked, "blocked-urls", 200_000), spare, "left").select(
         *own, "host", "path", "rule",
-        F.coalesce("verdict", F.when(F.col("_blocked"), "block").otherwise("allow")).alias("verdict"),
+        F.coalesce("verdict", F.when(F.col(is_blocked), "block").otherwise("allow")).alias("verdict"),
     )

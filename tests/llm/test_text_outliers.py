@@ -42,3 +42,11 @@ def test_outliers_go_and_clean_texts_stay(spark):
     assert [got[i].base_failed for i in (1000, 1001, 1002, 1003)] == [True, True, True, False]
     assert got[1003].kept and got[0].n_words >= 60
     assert judge_texts(docs.limit(0)).collect() == []
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(1, "few words", "en", "s", "a", 2, True), (2, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _group string, given int, kept boolean")
+    got = judge_texts(docs)
+    assert got.columns[:5] == ["doc_id", "lang", "source", "_group", "given"] and got.columns.count("kept") == 1
+    assert sorted((r.doc_id, r._group, r.given, r.kept) for r in got.collect()) == [(1, "a", 2, False), (2, None, None, False)]

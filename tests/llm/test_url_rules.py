@@ -41,3 +41,18 @@ def test_listed_rules_hosts_and_paths(spark):
     assert len(got) == 2 * len(urls)
     for r in got:
         assert (r.host, r.path, r.rule, r.verdict) == urls[r.url], r
+
+
+def test_a_long_shared_path_gives_a_handful_of_rules(spark):
+    """Twenty segments of one made-up path stand on the same pages: a rule has all of them, not each choice."""
+    shared = "/".join("abcdefghijklmnopqrst")
+    rows = [(f"https://h{i % 7}.example.com/{shared}/{i}", True) for i in range(60)]
+    rows += [(f"https://h{i % 7}.example.com/other/{i}", False) for i in range(60)]
+    frame = spark.createDataFrame(rows, "url string, bad boolean").withColumnRenamed("bad", "url_")
+    rules = mine_rules(frame, bad_col="url_")
+    assert 0 < rules.count() < 20
+    assert all({f"path:{c}" for c in "abcdefghijklmnopqrst"} <= set(r.tokens) for r in rules.collect())
+    got = judge_urls(frame.withColumn("_blocked", frame.url_), rules, []).collect()
+    assert len(got) == 120 and all((r.verdict == "block") == r._blocked for r in got)
+    partly = spark.createDataFrame([("https://h1.example.com/a/b/c",)], "url string")
+    assert judge_urls(partly, rules, []).first().verdict == "allow"
