@@ -32,20 +32,38 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group; rows without an id stay."""
-    groups = near_dedup.near_duplicates(docs)
-    copies = small_or_shuffled(groups.where("not kept and doc_id is not null").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each near-duplicate group: that with the least id, null first.
+
+    Rows that share an id are told apart by their texts; of rows equal in both, all
+    stay or go. Null and blank texts are nobody's duplicates and stay.
+    """
+    spare = max(docs.columns, key=len) + "_"  # longer than every other name
+    rows = docs.withColumn(spare, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = near_dedup.near_duplicates(rows, id_col=spare)
+    copies = small_or_shuffled(groups.where("not kept").select(spare).distinct(), "copies")
+    return rows.join(copies, spare, "left_anti").select(*docs.columns)
+
+
+#: A benchmark item with fewer words is part of too many innocent documents.
+LEAST_ITEM_WORDS = 5
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item of ``LEAST_ITEM_WORDS`` words or more.
+
+    Of rows that share an id, all go if one does. Null and empty texts stay.
+    """
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return decontamination.remove_contaminated(docs, decontamination.contained_items(docs, benchmark))
+    n_words = F.size(F.regexp_extract_all("text", F.lit("[^ \\t-\\r]+"), 0))
+    items = benchmark.where(n_words >= LEAST_ITEM_WORDS)
+    return decontamination.remove_contaminated(docs, decontamination.contained_items(docs, items))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and its text as the ids decode to it."""
+    """Token ids of every document, and its text as the ids decode to it.
+
+    Every row is encoded by itself, repeated ones too; a null text counts as empty.
+    """
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
     encoded = byte_bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), ranks).drop("text")
     # Written first, so that no task needs a Python process for encoding and one for decoding at once.
