@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.timecols import SECONDS_PER_DAY, minutes_between, utc_date
+from dockflow.functions.timecols import SECONDS_PER_DAY, minutes_between, utc_date, utc_hour_of_day
 from dockflow.operators.sequences import with_previous
 from dockflow.plans.inputs import station_snapshots
+from dockflow.plans.oracle_sql import CLEAN_AVAILABILITY_CTE
 
 #: Local time of the stations; its days have 23 or 25 hours when the clocks change.
 TIME_ZONE = "Europe/Paris"
@@ -101,3 +102,71 @@ def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
         "timestamp", "arrondissement", "stationcode", offer.alias("n_bikes")
     )
     return match_moves(offers.where("n_bikes <> 0"), ["timestamp", "arrondissement"])
+
+
+def station_capacity_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and week, in which share of its polls it was at least 90 % full of bikes."""
+    day = utc_date(F.col("poll_ts"))
+    rated = F.coalesce(F.col("capacity") > 0, F.lit(False))
+    high = rated & (F.col("num_bikes_available").cast("long") * 10 >= F.col("capacity").cast("long") * 9)
+    return (
+        station_snapshots(spark, data_dir).groupBy("stationcode", F.date_sub(day, F.weekday(day)).alias("week"))
+        .agg(F.count(F.lit(1)).alias("n_polls"), F.count_if(rated).alias("n_rated"), F.count_if(high).alias("high_polls"))
+        .withColumn("high_share", F.try_divide("high_polls", "n_rated"))
+    )
+
+
+STATION_CAPACITY_UTILISATION_SQL = f"""WITH {CLEAN_AVAILABILITY_CTE}
+SELECT stationcode, CAST(date_trunc('week', poll_ts) AS DATE) AS week, count(*) AS n_polls,
+  count(*) FILTER (WHERE capacity > 0) AS n_rated,
+  count(*) FILTER (WHERE capacity > 0 AND 10 * num_bikes_available::BIGINT >= 9 * capacity::BIGINT) AS high_polls,
+  high_polls / nullif(n_rated, 0) AS high_share
+FROM clean_availability_polled WHERE stationcode IS NOT NULL GROUP BY ALL"""
+
+
+def missed_rentals_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rentals each station missed while it was empty.
+
+    Its own departures a minute at the same hour of day, while it had bikes, stand in
+    for the demand. ``unrated_minutes`` are those at hours without such a rate.
+    """
+    pairs = with_previous(station_snapshots(spark, data_dir), ["poll_ts", "num_bikes_available"]).select(
+        "stationcode", utc_hour_of_day(F.col("prev_poll_ts")).alias("hour"),
+        minutes_between(F.col("poll_ts"), F.col("prev_poll_ts")).alias("minutes"),
+        F.greatest(F.col("prev_num_bikes_available") - F.col("num_bikes_available"), F.lit(0)).alias("departures"),
+        ((F.col("num_bikes_available") == 0) & (F.col("prev_num_bikes_available") == 0)).alias("is_blocked"),
+    ).where(F.col("minutes") <= LONGEST_MINUTES)
+    total = lambda blocked, name: F.sum(F.when(F.col("is_blocked") == blocked, F.col(name)).otherwise(0))
+    hours = pairs.groupBy("stationcode", "hour").agg(
+        total(True, "minutes").alias("blocked"), total(False, "minutes").alias("open"),
+        total(False, "departures").alias("departures"), F.count_if("is_blocked").alias("n_blocked"),
+    )
+    missed = F.when(F.col("open") > 0, F.col("departures") / F.col("open") * F.col("blocked")).otherwise(0.0)
+    return (
+        hours.groupBy("stationcode").agg(
+            F.sum("blocked").alias("empty_minutes"), F.sum(F.when(F.col("open") > 0, 0.0).otherwise(F.col("blocked"))).alias("unrated_minutes"),
+            F.sum(missed).alias("missed_est"), F.sum("n_blocked").alias("n_blocked"),
+        ).where("n_blocked > 0").drop("n_blocked")
+    )
+
+
+MISSED_RENTALS_ESTIMATE_SQL = f"""WITH {CLEAN_AVAILABILITY_CTE},
+pairs AS (
+  SELECT stationcode, hour(lag(poll_ts) OVER w) AS hour, epoch_us(poll_ts - lag(poll_ts) OVER w) / 6e7 AS minutes,
+    lag(num_bikes_available) OVER w AS before, num_bikes_available AS after
+  FROM clean_availability_polled WHERE stationcode IS NOT NULL
+  WINDOW w AS (PARTITION BY stationcode ORDER BY poll_ts, timestamp)
+),
+hours AS (
+  SELECT stationcode, hour, before = 0 AND after = 0 AS is_blocked, minutes, greatest(before - after, 0) AS departures
+  FROM pairs WHERE minutes <= 60
+),
+rates AS (
+  SELECT stationcode, hour, coalesce(sum(minutes) FILTER (WHERE is_blocked), 0) AS blocked,
+    nullif(coalesce(sum(minutes) FILTER (WHERE NOT is_blocked), 0), 0) AS open,
+    sum(departures) FILTER (WHERE NOT is_blocked) AS departures, count(*) FILTER (WHERE is_blocked) AS n_blocked
+  FROM hours GROUP BY stationcode, hour
+)
+SELECT stationcode, sum(blocked) AS empty_minutes, coalesce(sum(blocked) FILTER (WHERE open IS NULL), 0) AS unrated_minutes,
+  coalesce(sum(departures / open * blocked), 0) AS missed_est
+FROM rates GROUP BY stationcode HAVING sum(n_blocked) > 0"""

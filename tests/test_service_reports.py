@@ -10,8 +10,10 @@ import duckdb
 import pytest
 
 from clean_rules import UTC, clean_availability, clean_stations, greatest, stamp
+from dockflow.functions.timecols import poll_time
 from dockflow.plans import ingest, service_reports, station_codes
 from dockflow.schemas import AVAILABILITY_RAW, FEED_PAGES, STATIONS_RAW
+from support import assert_same, duck
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -19,6 +21,11 @@ def data(request, data_root):
     return os.path.join(data_root, request.param)
 
 
+@pytest.mark.parametrize("job", ["station_capacity_utilisation", "missed_rentals_estimate"])
+def test_reports_match_sql(spark, data, job):
+    assert assert_same(getattr(service_reports, job)(spark, data), duck(data), getattr(service_reports, f"{job.upper()}_SQL")) > 0
+
+
 def clean_rows(data):
     """Clean availability as dicts, one row per station and poll."""
     groups = defaultdict(list)
@@ -71,8 +78,6 @@ def test_days_with_a_clock_change_have_23_and_25_hours(spark):
         rows += [("1", "1", 3, 3, 3, 0, True, True, True, None, None, None, "x", 6, (first + dt.timedelta(minutes=20 * i)).isoformat())
                  for i in range(3 * 72)]
     table = spark.createDataFrame(rows, AVAILABILITY_RAW)
-    from dockflow.functions.timecols import poll_time
-
     got = service_reports.service_level(table.withColumn("poll_ts", poll_time(table["timestamp"]))).collect()
     hours = {r.day.isoformat(): r.known_minutes / 60 for r in got}
     assert hours["2026-03-29"] == 23 and hours["2026-10-25"] == 25
