@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.timecols import SECONDS_PER_DAY, minutes_between, utc_date, utc_hour_of_day
+from dockflow.operators.routing import van_routes
 from dockflow.operators.sequences import with_previous
+from dockflow.plans.geo_reports import positioned_stations
 from dockflow.plans.inputs import station_snapshots
 from dockflow.plans.oracle_sql import CLEAN_AVAILABILITY_CTE
+from dockflow.session import materialise
 
 #: Local time of the stations; its days have 23 or 25 hours when the clocks change.
 TIME_ZONE = "Europe/Paris"
@@ -104,6 +107,24 @@ def rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_moves(offers.where("n_bikes <> 0"), ["timestamp", "arrondissement"])
 
 
+def rebalancing_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops of each district's van in each poll, with the bikes it takes or leaves there.
+
+    Carries out the moves between stations whose positions are known.
+    """
+    points = materialise(positioned_stations(spark, data_dir).withColumnRenamed("id", "stationcode"), "station-positions")
+    moves = rebalancing_moves(spark, data_dir)
+    for side in ("from_station", "to_station"):
+        moves = moves.join(points.select(F.col("stationcode").alias(side)), side, "left_semi")
+    ends = F.inline(F.array(
+        F.struct(F.col("from_station").alias("stationcode"), F.col("n_bikes").alias("bikes")),
+        F.struct(F.col("to_station").alias("stationcode"), (-F.col("n_bikes")).alias("bikes")),
+    ))
+    poll = ["timestamp", "arrondissement"]
+    amounts = moves.select(*poll, ends).groupBy(*poll, "stationcode").agg(F.sum("bikes").alias("bikes"))
+    return van_routes(amounts.join(points, "stationcode"), poll)
+
+
 def station_capacity_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and week, in which share of its polls it was at least 90 % full of bikes."""
     day = utc_date(F.col("poll_ts"))
