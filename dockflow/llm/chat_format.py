@@ -11,19 +11,10 @@ if backslashes stand there already), so that only real marks start with ``<|``.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 TURN, TEXT, MORE, END = "<|turn|>", "<|text|>", "<|more|>", "<|end|>"
-READ_BACK = T.StructType([
-    T.StructField("turns", T.ArrayType(T.StructType([
-        T.StructField("role", T.StringType()), T.StructField("text", T.StringType()),
-    ]))),
-    T.StructField("loss_text", T.StringType()),
-])
 
 
 def format_conversations(
@@ -75,21 +66,28 @@ def _escape(name: str) -> Column:
 
 
 def read_back(formatted: str | Column = "formatted", loss_runs: str | Column = "loss_runs") -> Column:
-    """The turns of a formatted conversation and the text its mask takes, unescaped."""
-    return F.udf(_read_back, READ_BACK, useArrow=True)(formatted, loss_runs)
+    """The turns of a formatted conversation and the text its mask takes, unescaped.
+
+    A struct of ``turns`` (each with ``role`` and ``text``) and ``loss_text``.
+    """
+    formatted = F.col(formatted) if isinstance(formatted, str) else formatted
+    inner = formatted.substr(F.lit(len(TURN) + 1), F.length(formatted) - len(TURN) - len(END))
+    blocks = F.transform(F.split(inner, _pattern(END + TURN)), lambda block: F.split(block, _pattern(TEXT)))
+
+    def block_turns(block: Column) -> Column:
+        return F.transform(
+            F.split(block[1], _pattern(MORE)), lambda text: F.struct(_plain(block[0]).alias("role"), _plain(text).alias("text"))
+        )
+
+    # Each entry of the mask covers one turn with the marks before it, so it is applied to that piece alone.
+    pieces = F.split(formatted, f"(?={_pattern(MORE)}|{_pattern(END + TURN)})")
+    taken = F.zip_with(pieces, loss_runs, lambda piece, run: _plain(piece.substr(run["skip"] + 1, run["take"])))
+    return F.struct(F.flatten(F.transform(blocks, block_turns)).alias("turns"), F.array_join(taken, "").alias("loss_text"))
 
 
-def _read_back(formatted: str, loss_runs: list) -> tuple[list[tuple[str, str]], str]:
-    turns = []
-    for block in formatted.removeprefix(TURN).removesuffix(END).split(END + TURN):
-        role, _, texts = block.partition(TEXT)
-        turns += [(_plain(role), _plain(text)) for text in texts.split(MORE)]
-    taken, at = [], 0
-    for skip, take in loss_runs:
-        taken.append(_plain(formatted[at + skip : at + skip + take]))
-        at += skip + take
-    return turns, "".join(taken)
+def _pattern(mark: str) -> str:
+    return mark.replace("|", r"\|")
 
 
-def _plain(escaped: str) -> str:
-    return re.sub(r"<\\(\\*)\|", r"<\1|", escaped)
+def _plain(escaped: Column) -> Column:
+    return F.regexp_replace(escaped, r"<\\(\\*)\|", "<$1|")

@@ -46,3 +46,17 @@ def test_any_text_comes_back(spark, turns):
 
 def test_empty_table(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_conversations_and_texts(spark):
+    long = "<|more|> é " * 100_000
+    rows = [(1, i, "assistant" if i % 3 else "user", f"{i}<|") for i in range(3000)] + [(2, 0, "user", long), (2, 1, "assistant", long)]
+    got = round_trip(spark, rows)
+    for conv, turns in expected(rows).items():
+        assert [tuple(t) for t in got[conv][1].turns] == turns
+        assert got[conv][1].loss_text == "".join(text for role, text in turns if role == "assistant")
+
+
+def test_reading_back_needs_no_python(spark):
+    done = format_conversations(spark.createDataFrame([(1, 0, "user", "a", None)], SCHEMA)).select(read_back())
+    assert "Python" not in done._jdf.queryExecution().executedPlan().toString()
