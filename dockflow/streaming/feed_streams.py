@@ -25,7 +25,7 @@ from dockflow.schemas import AVAILABILITY_COLUMNS, AVAILABILITY_RAW, FEED_PAGES
 from dockflow.session import work_path
 from dockflow.sinks.parquet import replace_partitions
 from dockflow.sinks.tables import path_exists
-from dockflow.sources.feed import AVAILABILITY_MAPPING, INTEGER_FIELDS, explode_records, parse_pages, typed_records
+from dockflow.sources.polls import read_pages, typed_pages
 from dockflow.streaming.batch_streams import run
 
 PAGES_GLOB = "feed_pages*.parquet"
@@ -40,82 +40,62 @@ EMITTED = T.StructType([
     T.StructField("body", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
+_PAGE = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("feed_offset", T.IntegerType()),
+    T.StructField("page_limit", T.IntegerType()),
+    T.StructField("landed_us", T.LongType()),
+    T.StructField("readable", T.BooleanType()),
+    T.StructField("n_results", T.IntegerType()),
+    T.StructField("wrong_type", T.BooleanType()),
+    T.StructField("body", T.StringType()),
+])
 POLL_STATE = T.StructType([
-    T.StructField("page_id", T.ArrayType(T.LongType())),
-    T.StructField("feed_offset", T.ArrayType(T.IntegerType())),
-    T.StructField("page_limit", T.ArrayType(T.IntegerType())),
-    T.StructField("http_status", T.ArrayType(T.IntegerType())),
-    T.StructField("landed_us", T.ArrayType(T.LongType())),
-    T.StructField("body", T.ArrayType(T.StringType())),
+    *(T.StructField(f.name, T.ArrayType(f.dataType)) for f in _PAGE),
     T.StructField("first_landed_us", T.LongType()),
     T.StructField("done", T.BooleanType()),
 ])
 
 
-def poll_assembler(late_hours: int = LATE_PAGE_HOURS, integer_fields: tuple = tuple(INTEGER_FIELDS["availability"])):
+def poll_assembler(late_hours: int = LATE_PAGE_HOURS):
     """Build the per-poll state function (self-contained, shipped by value)."""
-    import json
-
     late_us = late_hours * 3600 * 1_000_000
+    cols = _PAGE.names
 
     def decide(pages, final):
-        # pages: list of dicts. Returns (selected pages, reason) or None to wait.
+        # pages: successful fetches as dicts. Returns (selected pages, reason) or None to wait.
         counted = {}
-        for p in pages:
-            if p["http_status"] != 200 or p["page_limit"] <= 0 or p["feed_offset"] % p["page_limit"]:
-                continue
-            best = counted.get(p["feed_offset"])
-            if best is None or (p["landed_us"], p["page_id"]) > (best["landed_us"], best["page_id"]):
+        for p in sorted(pages, key=lambda p: (p["landed_us"], p["page_id"])):
+            if p["page_limit"] > 0 and p["feed_offset"] % p["page_limit"] == 0:
                 counted[p["feed_offset"]] = p
-        if not pages:
-            return None
-        limit = pages[0]["page_limit"]
-        offset, selected, records = 0, [], []
-        while True:
-            page = counted.get(offset)
-            if page is None:
-                return (selected, "missing_page") if final else None
-            try:
-                body = json.loads(page["body"]) if page["body"] is not None else None
-                readable = page["body"] is not None
-            except ValueError:
-                readable = False
+        offset, selected = 0, []
+        while offset in counted:
+            page = counted[offset]
             selected.append(page)
-            if not readable:
+            if not page["readable"]:
                 return selected, "unreadable_page"
-            results = body.get("results") if isinstance(body, dict) else None
-            results = results if isinstance(results, list) else []
-            records += results
-            if len(results) < page["page_limit"]:
-                for r in records:
-                    if not isinstance(r, dict) or any(
-                        r.get(f) is not None and (not isinstance(r[f], int) or isinstance(r[f], bool))
-                        for f in integer_fields
-                    ):
-                        return selected, "wrong_type"
-                return selected, None
-            offset += limit
+            if page["n_results"] < page["page_limit"]:
+                return selected, "wrong_type" if any(p["wrong_type"] for p in selected) else None
+            offset += page["page_limit"]
+        return (selected, "missing_page") if final else None
 
     def assemble(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         endpoint, stamp = key
-        cols = ["page_id", "feed_offset", "page_limit", "http_status", "landed_us", "body"]
         if state.exists:
-            values = state.get
-            pages = [dict(zip(cols, row)) for row in zip(*values[:6])]
-            first, done = values[6], values[7]
+            *values, first, done = state.get
+            pages = [dict(zip(cols, row)) for row in zip(*values)]
         else:
             pages, first, done = [], None, False
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                landed = int(pd.Timestamp(row.landed_at).value // 1000)
-                pages.append({"page_id": int(row.page_id), "feed_offset": int(row.feed_offset),
-                              "page_limit": int(row.page_limit), "http_status": int(row.http_status),
-                              "landed_us": landed, "body": row.body})
+            if pdf.empty:  # a timeout
+                continue
+            # Failed fetches only tell when the poll began.
+            landed = int(pdf["landed_us"].min())
+            first = landed if first is None else min(first, landed)
+            pages += pdf.loc[pdf["http_status"] == 200, cols].astype(object).to_dict("records")
         if state.hasTimedOut and done:
             state.remove()
             return
-        if pages:
-            first = min(p["landed_us"] for p in pages) if first is None else min(first, *[p["landed_us"] for p in pages])
         pages = [p for p in pages if p["landed_us"] <= first + late_us]
         out = None
         if not done:
@@ -148,10 +128,14 @@ def poll_assembler(late_hours: int = LATE_PAGE_HOURS, integer_fields: tuple = tu
 
 
 def assembled_polls(pages: DataFrame, watermark: str = f"{LATE_PAGE_HOURS} hours") -> DataFrame:
-    """Selected pages of each completed availability poll, or its failure."""
+    """Selected pages of each completed availability poll, or its failure.
+
+    Bodies are parsed as they arrive; the state keeps what the parse says of each page.
+    """
+    facts = read_pages(pages.where(F.col("feed") == "availability").withWatermark("landed_at", watermark))
     return (
-        pages.where(F.col("feed") == "availability")
-        .withWatermark("landed_at", watermark)
+        facts.withColumn("landed_us", F.unix_micros("landed_at")).withColumn("n_results", F.coalesce("n_results", F.lit(0)))
+        .select("endpoint", "batch_stamp", "landed_at", "http_status", *_PAGE.names)
         .groupBy("endpoint", "batch_stamp")
         .applyInPandasWithState(poll_assembler(), EMITTED, POLL_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
@@ -160,11 +144,10 @@ def assembled_polls(pages: DataFrame, watermark: str = f"{LATE_PAGE_HOURS} hours
 def write_assembled(spark: SparkSession, batch: DataFrame, batch_id: int, base: str) -> None:
     """Type the emitted pages into raw rows and record failed polls, per batch."""
     batch = batch.persist()
-    ok = batch.where(F.col("reason").isNull()).withColumn("feed", F.lit("availability"))
-    parsed = parse_pages(ok).withColumn(
-        "page_index", (F.col("feed_offset") / F.col("page_limit")).cast("int")
-    ).withColumn("poll_reason", F.lit(None).cast("string"))
-    rows = typed_records(explode_records(parsed), AVAILABILITY_MAPPING).select(*AVAILABILITY_COLUMNS)
+    ok = batch.where("reason is null").select(
+        "*", F.lit("availability").alias("feed"), F.lit(200).alias("http_status"), F.lit(None).cast("timestamp").alias("landed_at")
+    )
+    rows = typed_pages(ok, "availability").where("record_index is not null").select(*AVAILABILITY_COLUMNS)
     replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), f"{base}/raw", ["batch_id"])
     failed = batch.where(F.col("reason").isNotNull()).select("endpoint", "batch_stamp", "reason")
     replace_partitions(failed.withColumn("batch_id", F.lit(batch_id)), f"{base}/failed_polls", ["batch_id"])

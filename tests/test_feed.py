@@ -2,6 +2,7 @@ import datetime
 import math
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -121,3 +122,30 @@ def test_page_stream_decides_odd_polls_like_the_batch_ingest(spark, tmp_path):
     assert [r.stationcode for r in feed_streams.read_assembled(spark, f"{base}/out").collect()] == ["7"]
     failed = {r.endpoint: r.reason for r in spark.read.parquet(f"{base}/out/failed_polls").collect()}
     assert failed == dict.fromkeys(["bare string", "null record", "exponent"], "wrong_type")
+
+
+class PollState:
+    """Stands in for the state of one poll in a stream."""
+
+    exists, hasTimedOut, get = False, False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, at):
+        self.timeout = at
+
+    def remove(self):
+        self.exists = False
+
+
+@pytest.mark.parametrize("status, page_ids", [(500, []), (200, [1])])
+def test_a_poll_that_stays_incomplete_is_reported_once(status, page_ids):
+    state, assemble = PollState(), feed_streams.poll_assembler()
+    facts = {"page_id": [1], "feed_offset": [0], "page_limit": [2], "landed_us": [5], "readable": [True], "n_results": [2],
+             "wrong_type": [False], "body": ["made up"], "http_status": [status]}
+    assert list(assemble(("e", "s"), iter([pd.DataFrame(facts)]), state)) == []
+    assert state.get[0] == page_ids and state.timeout > 0
+    state.hasTimedOut = True
+    reported, = assemble(("e", "s"), iter([pd.DataFrame(facts).iloc[:0]]), state)
+    assert reported["reason"].tolist() == ["missing_page"] and not state.exists
