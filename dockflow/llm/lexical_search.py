@@ -38,6 +38,8 @@ SEGMENT_TERMS = 2_000_000
 PAIRED_TERMS = 64
 #: Queries, and their terms, that one pass over the index answers.
 BLOCK_QUERIES, BLOCK_TERMS = 1000, 200_000
+#: A segment has some ten megabytes. With a row group each, writers and readers hold one at a time, not a whole file's.
+_ONE_BY_ONE = {"parquet.block.row.count.limit": "1"}
 
 _IN_TERM = np.zeros(256, bool)
 _IN_TERM[np.r_[48:58, 65:91, 97:123, 128:256]] = True
@@ -60,7 +62,7 @@ def build_index(
     Null texts have no terms. Every row is a document of its own, also with an id
     that is null or repeats.
     """
-    counted = materialise(_count_terms(docs, id_col, text_col, segment_terms), "term-counts")
+    counted = materialise(_count_terms(docs, id_col, text_col, segment_terms), "term-counts", **_ONE_BY_ONE)
     n_docs, n_terms = _totals(counted)
     common = (
         _per_segment(counted.select("terms", "n_holders", "ids"), _frequent_terms, "term long, df long")
@@ -84,7 +86,7 @@ def build_index(
                 kept = [row.column(i) for name, i in at.items() if name != "occurrences"]
                 yield pa.RecordBatch.from_arrays([*kept, *(pa.array([a.tobytes()]) for a in added)], names=schema.names)
 
-    counted.mapInArrow(run, schema).write.parquet(folder)
+    counted.mapInArrow(run, schema).write.options(**_ONE_BY_ONE).parquet(folder)
 
 
 _ADDED = ("factors", "paired", "joint_maxima")

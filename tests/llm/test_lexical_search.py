@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from dockflow.llm import lexical_search
@@ -83,3 +84,12 @@ def test_pair_bounds_skip_more_than_single_maxima(spark, tmp_path):
     assert joint[a, b] == 0
     assert lexical_search._bounds([70, 60], [a, b], joint) == [70, 60, 0]
     assert lexical_search._bounds([70, 60], [a, -1], joint) == [130, 60, 0]
+
+
+def test_segments_are_read_one_at_a_time(spark, tmp_path):
+    """A file's segments together may be larger than memory, so each has a row group of its own."""
+    docs = spark.createDataFrame([(i, f"a b n{i}") for i in range(200)], "doc_id long, text string").coalesce(1)
+    lexical_search.build_index(docs, f"{tmp_path}/index", segment_terms=1)
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    rows = [m.row_group(g).num_rows for m in files for g in range(m.num_row_groups)]
+    assert len(rows) == spark.read.parquet(f"{tmp_path}/index").count() and set(rows) == {1}
