@@ -26,7 +26,7 @@ from dockflow.session import work_path
 from dockflow.sinks.parquet import replace_partitions
 from dockflow.sinks.tables import path_exists
 from dockflow.sources.polls import read_pages, typed_pages
-from dockflow.streaming.batch_streams import run
+from dockflow.streaming.batch_streams import read_landed_stream, run
 
 PAGES_GLOB = "feed_pages*.parquet"
 LATE_PAGE_HOURS = 12
@@ -155,7 +155,7 @@ def write_assembled(spark: SparkSession, batch: DataFrame, batch_id: int, base:
 
 
 def stream_feed_pages_job(spark: SparkSession, folder: str, base: str, trigger: str | None = None):
-    pages = spark.readStream.schema(FEED_PAGES).option("pathGlobFilter", PAGES_GLOB).parquet(folder)
+    pages = read_landed_stream(spark, folder, PAGES_GLOB, FEED_PAGES)
     writer = assembled_polls(pages).writeStream.outputMode("append").option(
         "checkpointLocation", f"{base}/checkpoint"
     ).foreachBatch(lambda df, batch_id: write_assembled(spark, df, batch_id, base))

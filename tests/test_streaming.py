@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.plans import cleaning, enrichment, oracle_sql
-from dockflow.schemas import AVAILABILITY_RAW
+from dockflow.schemas import AVAILABILITY_RAW, STATIONS_RAW
 from dockflow.session import work_path
 from dockflow.streaming import batch_streams as b
 from dockflow.streaming import stateful_streams as st
@@ -120,3 +120,21 @@ def test_polls_older_than_the_delay_reach_the_quarantine(spark, tmp_path):
         b.run(st.stream_late_poll_quarantine_job(spark, str(landed), base, delay_hours=1))
     assert [r.timestamp for r in spark.read.parquet(f"{base}/quarantine").collect()] == ["2025-05-01T10:00:00"]
     assert spark.read.parquet(f"{base}/on_time").count() == 2
+
+
+@pytest.fixture(scope="module")
+def parts(spark, tmp_path_factory):
+    """Made-up tables that landed as folders of part files."""
+    folder = tmp_path_factory.mktemp("parts")
+    polls = [(code, f"{h}:{m}", True) for code in "abc" for h in (10, 11) for m in ("00", "20")]
+    for number in (1, 2):
+        land_polls(spark, folder / "availability_raw.parquet", number, polls[: 6 * number])
+    stations = [(code, f"{code}{day}", 10, 2.3, 48.8, None, f"2025-05-0{day}T00:00:00") for day in (1, 2) for code in "ab"]
+    spark.createDataFrame(stations, STATIONS_RAW).repartition(3).write.parquet(f"{folder}/stations_raw.parquet")
+    return str(folder)
+
+
+def test_clean_stream_reads_tables_of_many_files(spark, parts):
+    rows = b.stream_clean_dedup(spark, parts).collect()
+    assert len(rows) == len({(r.stationcode, r.timestamp) for r in rows}) == 12
+    assert b.stream_snapshots(spark, parts).count() == 18
