@@ -138,3 +138,8 @@ def test_clean_stream_reads_tables_of_many_files(spark, parts):
     rows = b.stream_clean_dedup(spark, parts).collect()
     assert len(rows) == len({(r.stationcode, r.timestamp) for r in rows}) == 12
     assert b.stream_snapshots(spark, parts).count() == 18
+
+
+def test_enriched_stream_reads_tables_of_many_files(spark, parts):
+    rows = b.stream_enrich_append(spark, parts).groupBy("name").count().collect()
+    assert {tuple(r) for r in rows} == {("a2", 4), ("b2", 4), (None, 4)}
