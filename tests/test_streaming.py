@@ -143,3 +143,7 @@ def test_clean_stream_reads_tables_of_many_files(spark, parts):
 def test_enriched_stream_reads_tables_of_many_files(spark, parts):
     rows = b.stream_enrich_append(spark, parts).groupBy("name").count().collect()
     assert {tuple(r) for r in rows} == {("a2", 4), ("b2", 4), (None, 4)}
+
+
+def test_station_stream_reads_tables_of_many_files(spark, parts):
+    assert {(r.stationcode, r.name) for r in st.stream_station_upsert(spark, parts).collect()} == {("a", "a2"), ("b", "b2")}
