@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.plans import cleaning, enrichment, oracle_sql
+from dockflow.sources.tables import read_availability_raw
 from support import assert_same, duck
 
 
@@ -81,3 +82,9 @@ def test_csv_export_keeps_line_breaks_and_null_marks(spark, tmp_path):
     df = spark.createDataFrame(rows, "id int, name string")
     export_csv(df, str(tmp_path / "csv"))
     assert sorted(tuple(r) for r in read_csv_export(spark, str(tmp_path / "csv"), df.schema).collect()) == rows
+
+
+def test_snapshots_are_not_sorted_before_they_are_distributed(spark, data):
+    clean = cleaning.clean_availability_frame(read_availability_raw(spark, data))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Sort" not in plan.rpartition("Exchange")[2]
