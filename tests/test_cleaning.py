@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.plans import cleaning, enrichment, oracle_sql
+from dockflow.sinks.parquet import export_csv
 from dockflow.sources.tables import read_availability_raw
 from support import assert_same, duck
 
@@ -88,3 +89,9 @@ def test_snapshots_are_not_sorted_before_they_are_distributed(spark, data):
     clean = cleaning.clean_availability_frame(read_availability_raw(spark, data))
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "Sort" not in plan.rpartition("Exchange")[2]
+
+
+def test_csv_export_is_compressed(spark, tmp_path):
+    export_csv(spark.range(3), str(tmp_path / "csv"))
+    parts = [p.name for p in (tmp_path / "csv").glob("part-*")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
