@@ -87,3 +87,13 @@ def test_versions_stay_as_they_were_made(spark, data):
     doubled = (total[0] + days[0][1], total[1], total[2] + days[0][3])
     want += [("reload", days[0][0], *doubled, False), ("restore", None, *total, True)]
     assert [tuple(r) for r in got] == [(i, *w) for i, w in enumerate(want, 1)]
+
+
+def test_backfill_finds_the_snapshot_of_a_poll_without_moving_its_rows(spark, data):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = history.backfill_frame(spark, data)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin [batch_stamp" not in plan
