@@ -97,3 +97,12 @@ def test_backfill_finds_the_snapshot_of_a_poll_without_moving_its_rows(spark, da
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin [batch_stamp" not in plan
+
+
+def test_replay_safe_loads_compute_their_batches_once(spark, data, monkeypatch):
+    loaded = []
+    monkeypatch.setattr(history, "load_batches_replay_safe", lambda batches, path: loaded.append(batches))
+    monkeypatch.setattr(history, "read_history", lambda *args: None)
+    history.load_history_replay_safe(spark, data)
+    assert len(loaded) == 2
+    assert not any("availability_raw" in name for batches in loaded for name in batches.inputFiles())
