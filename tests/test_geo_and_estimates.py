@@ -139,3 +139,25 @@ def test_sample_is_reproducible_and_sized(spark, data):
     total = sum(r[1] for r in a)
     sampled = sum(r[2] for r in a)
     assert 0.03 * total <= sampled <= 0.07 * total
+
+
+def test_nearest_at_time_looks_beyond_tiles_without_offers(spark):
+    from dockflow.operators.tiles import nearest_at_time
+
+    # Places in tight clusters; at each time whole clusters, and so whole tiles, have nothing to offer.
+    places = {f"p{i:03d}": (47.0 + i // 40 * 0.01 + i % 7 * 1e-6, 2.0 + i % 5 * 0.02 + i % 3 * 1e-6) for i in range(200)}
+    offers = [(t, p, i) for t in ("a", "b", "c") for i, p in enumerate(places)
+              if (i % 5 > 1 if t == "a" else i // 40 == 2 if t == "b" else False)]
+    taken = {(t, p) for t, p, _ in offers}
+    asks = [(t, p) for t in ("a", "b", "c") for p in places if (t, p) not in taken]
+    got = nearest_at_time(
+        spark.createDataFrame(asks, "time string, id string"),
+        spark.createDataFrame(offers, "time string, id string, value int"),
+        spark.createDataFrame([(p, *at) for p, at in places.items()], "id string, lat double, lon double"),
+        per_tile=12,
+    ).collect()
+    assert {(r.time, r.id) for r in got} == {(t, p) for t, p in asks if t != "c"} and len(got) == len(set(asks)) - 200
+    for r in got:
+        least = min(haversine(places[r.id], places[p]) for t, p, _ in offers if t == r.time)
+        assert haversine(places[r.id], places[r.neighbour]) == pytest.approx(least, abs=1e-5)
+        assert r.distance_m == pytest.approx(least, abs=1e-5) and (r.time, r.neighbour, r.value) in set(offers)
