@@ -106,3 +106,15 @@ def test_replay_safe_loads_compute_their_batches_once(spark, data, monkeypatch):
     history.load_history_replay_safe(spark, data)
     assert len(loaded) == 2
     assert not any("availability_raw" in name for batches in loaded for name in batches.inputFiles())
+
+
+def test_merge_stages_only_the_updates(spark, tmp_path, monkeypatch):
+    staged = []
+    path = history.staging_path
+    monkeypatch.setattr(history, "staging_path", lambda p: staged.append(path(p)) or staged[-1])
+    row = {"stationcode": "a", "batch_stamp": "2026-03-27T00:00:00", "num_bikes_available": 1}
+    for bikes in (1, 2):
+        updates = spark.createDataFrame([row | {"num_bikes_available": bikes}], history.HISTORY_ROW_SCHEMA)
+        history.merge_into_history(spark, updates, str(tmp_path / "merged"))
+    assert [r.num_bikes_available for r in spark.read.parquet(str(tmp_path / "merged")).collect()] == [2]
+    assert len(staged) == 2
