@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 import sequential_scan as ref
 from dockflow.plans import cycle, history
-from dockflow.schemas import HISTORY_COLUMNS
+from dockflow.plans.cleaning import dedup_snapshots
+from dockflow.schemas import AVAILABILITY_RAW, HISTORY_COLUMNS
 from dockflow.session import work_path
 from dockflow.sinks.versions import VersionedTable
 from support import assert_same, duck
@@ -118,3 +119,19 @@ def test_merge_stages_only_the_updates(spark, tmp_path, monkeypatch):
         history.merge_into_history(spark, updates, str(tmp_path / "merged"))
     assert [r.num_bikes_available for r in spark.read.parquet(str(tmp_path / "merged")).collect()] == [2]
     assert len(staged) == 2
+
+
+def test_snapshots_of_a_period_are_moved_once_for_deduplication_and_join(spark):
+    """Made-up snapshots: the newest report of each poll stays, and a join on period and station moves only its other side."""
+    rows = spark.createDataFrame(
+        [("a", 1, "10:00", "p"), ("a", 2, "10:00", "p"), ("a", 3, "10:20", "p"), (None, 4, "10:20", None), (None, 5, "10:20", None)],
+        "stationcode string, num_bikes_available int, timestamp string, period string",
+    )
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in AVAILABILITY_RAW if f.name not in rows.columns]
+    event = F.timestamp_seconds("num_bikes_available").alias("event_ts")
+    newest = dedup_snapshots(rows.select("*", *missing, event), "period")
+    details = spark.createDataFrame([("a", "p", 7)], "stationcode string, period string, capacity_then int")
+    joined = newest.join(details.hint("merge"), ["period", "stationcode"], "left")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    got = {(r.stationcode, r.timestamp, r.num_bikes_available, r.capacity_then) for r in joined.collect()}
+    assert got == {("a", "10:00", 2, 7), ("a", "10:20", 3, 7), (None, "10:20", 5, None)}
